@@ -8,11 +8,16 @@ tables). Each job loads the warehouse from the feed once per session (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.context import warehouse_for
+from hirelens.operators import integrity, maintenance
 from hirelens.operators import validate as V
 from hirelens.plans import demand, lookups, salary, skills, trends
+from hirelens.schema import NAME_DIMENSIONS
+from hirelens.session import fresh_folder
 from hirelens.sources import feed
+from hirelens.warehouse import write_warehouse
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,3 +251,88 @@ def postings_in_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliced_salary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay by country over the postings of the calendar years 2021 to 2023."""
     return salary.sliced_salary_by_country(warehouse_for(spark, data_dir), "2021-01-01", "2023-12-31")
+
+
+# Warehouse tables --------------------------------------------------------------------
+
+def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_for(spark, data_dir)["dim_time"]
+
+
+def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_for(spark, data_dir)["dim_location"]
+
+
+def build_dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_for(spark, data_dir)["dim_company"]
+
+
+def build_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_for(spark, data_dir)["dim_job"]
+
+
+def build_dim_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_for(spark, data_dir)["dim_experience"]
+
+
+def build_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    return maintenance.all_members(wh).select("dimension", F.col("member_name").alias("name"), "member_id")
+
+
+def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_for(spark, data_dir)["fact_job_posting"].drop("posting_year")
+
+
+def _bridge_by_names(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    table, id_col, name_col = NAME_DIMENSIONS[dimension]
+    return (wh[f"bridge_job_{dimension}"].join(wh[table], id_col)
+            .join(wh["fact_job_posting"].select("fact_job_id", "source_job_id"), "fact_job_id")
+            .select("source_job_id", name_col))
+
+
+def build_bridge_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _bridge_by_names(spark, data_dir, "skill")
+
+
+def build_bridge_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _bridge_by_names(spark, data_dir, "benefit")
+
+
+def store_and_reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fourteen tables to a new folder in their access-path layout and count them back."""
+    wh = warehouse_for(spark, data_dir)
+    return write_warehouse(wh, fresh_folder(spark, "stored")).counts()
+
+
+# Integrity ---------------------------------------------------------------------------
+
+def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.counter_reconciliation(warehouse_for(spark, data_dir).staged)
+
+
+def company_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.company_attribute_conflicts(warehouse_for(spark, data_dir).staged)
+
+
+def late_arrivals_by_portal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.late_arrivals_by_portal(_raw(spark, data_dir))
+
+
+# Deletions ---------------------------------------------------------------------------
+
+def _withdrawn(spark: SparkSession, data_dir: str):
+    wh = warehouse_for(spark, data_dir)
+    withdrawals = feed.read_withdrawals(spark, feed.table_path(data_dir, feed.WITHDRAWALS))
+    return maintenance.withdraw_postings(wh, withdrawals, fresh_folder(spark, "withdrawn"))
+
+
+def withdraw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _withdrawn(spark, data_dir)[1]
+
+
+def remove_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    after, _ = _withdrawn(spark, data_dir)
+    removals = feed.read_member_removals(spark, feed.table_path(data_dir, feed.MEMBER_REMOVALS))
+    return maintenance.remove_dimension_members(after, removals, fresh_folder(spark, "members"))[1]
