@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelens.context import warehouse_for
 from hirelens.operators import integrity, maintenance
 from hirelens.operators import validate as V
-from hirelens.plans import demand, lookups, salary, skills, trends
+from hirelens.plans import demand, lookups, model, salary, skills, trends
 from hirelens.schema import NAME_DIMENSIONS
 from hirelens.session import fresh_folder
 from hirelens.sources import feed
@@ -336,3 +336,13 @@ def remove_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     after, _ = _withdrawn(spark, data_dir)
     removals = feed.read_member_removals(spark, feed.table_path(data_dir, feed.MEMBER_REMOVALS))
     return maintenance.remove_dimension_members(after, removals, fresh_folder(spark, "members"))[1]
+
+
+# Prediction --------------------------------------------------------------------------
+
+def predict_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.predict_salary(warehouse_for(spark, data_dir))
+
+
+def salary_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.salary_model_metrics(warehouse_for(spark, data_dir))
