@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelens.context import warehouse_for
 from hirelens.operators import integrity, maintenance
 from hirelens.operators import validate as V
-from hirelens.plans import demand, lookups, model, salary, skills, trends
+from hirelens.plans import demand, lookups, matching, model, salary, skills, trends
 from hirelens.schema import NAME_DIMENSIONS
 from hirelens.session import fresh_folder
 from hirelens.sources import feed
@@ -346,3 +346,31 @@ def predict_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.salary_model_metrics(warehouse_for(spark, data_dir))
+
+
+# Similarity and recommendation ---------------------------------------------------------
+
+def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    probes = feed.read_similarity_probes(spark, feed.table_path(data_dir, feed.SIMILARITY_PROBES))
+    return matching.similar_jobs(warehouse_for(spark, data_dir), probes)
+
+
+def similar_job_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.similar_job_pairs(warehouse_for(spark, data_dir))
+
+
+def approx_similar_job_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.approx_similar_job_pairs(warehouse_for(spark, data_dir))
+
+
+def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.repost_clusters(warehouse_for(spark, data_dir))
+
+
+def skill_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.skill_communities(warehouse_for(spark, data_dir))
+
+
+def recommend_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = feed.read_market_requests(spark, feed.table_path(data_dir, feed.MARKET_REQUESTS))
+    return matching.recommend_markets(warehouse_for(spark, data_dir), requests)
