@@ -14,7 +14,9 @@ from hirelens.context import warehouse_for
 from hirelens.operators import integrity, maintenance
 from hirelens.operators import validate as V
 from hirelens.plans import demand, lookups, matching, model, salary, skills, trends
+from hirelens import schema
 from hirelens.schema import NAME_DIMENSIONS
+from hirelens.streaming import ingest
 from hirelens.session import fresh_folder
 from hirelens.sources import feed
 from hirelens.warehouse import write_warehouse
@@ -374,3 +376,27 @@ def skill_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = feed.read_market_requests(spark, feed.table_path(data_dir, feed.MARKET_REQUESTS))
     return matching.recommend_markets(warehouse_for(spark, data_dir), requests)
+
+
+# Streams -----------------------------------------------------------------------------
+
+def _ingested(spark: SparkSession, data_dir: str) -> str:
+    out = fresh_folder(spark, "stream")
+    raw = feed.read_postings_stream(spark, feed.table_path(data_dir, feed.POSTINGS))
+    ingest.ingest_postings(spark, raw, out)
+    return out
+
+
+def stream_postings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.kept_postings(spark, _ingested(spark, data_dir)).select(*ingest.KEPT_COLUMNS)
+
+
+def live_postings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _ingested(spark, data_dir)
+    withdrawals = feed.read_stream(spark, feed.table_path(data_dir, feed.WITHDRAWALS), schema.WITHDRAWALS)
+    ingest.ingest_withdrawals(spark, withdrawals, out)
+    return ingest.live_postings(spark, out)
+
+
+def streaming_daily_portal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.daily_portal_counts(spark, _ingested(spark, data_dir))[0]

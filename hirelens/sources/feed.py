@@ -36,12 +36,25 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def read_postings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same feed as an unbounded stream of Parquet files."""
-    reader = spark.readStream.schema(schema.RAW_POSTINGS)
+def stream_glob(path: str) -> str:
+    """A file stream source watches a folder or a glob; a single file becomes a one-file glob."""
+    if path.endswith(".parquet"):
+        head, _, tail = path.rpartition("/")
+        return f"{head}/[{tail[0]}]{tail[1:]}"
+    return path
+
+
+def read_stream(spark: SparkSession, path: str, table_schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table as an unbounded stream of Parquet files, with its declared schema."""
+    reader = spark.readStream.schema(table_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_glob(path))
+
+
+def read_postings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The posting feed as an unbounded stream of Parquet files."""
+    return read_stream(spark, path, schema.RAW_POSTINGS, max_files_per_trigger)
 
 
 def read_withdrawals(spark: SparkSession, path: str) -> DataFrame:
