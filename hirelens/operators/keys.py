@@ -20,22 +20,25 @@ def _order(cols: list[str]) -> list[Column]:
 
 
 def number_rows(df: DataFrame, key_cols: list[str], id_col: str, start: Column | int = 0,
-                id_type: str = "int", buckets: int | None = None) -> DataFrame:
+                id_type: str = "int", buckets: int | None = None, major: str | None = None) -> DataFrame:
     """Add ``id_col``: distinct ids start + 1 ... start + count, one per (unique) key.
 
     ``start`` may be a literal or a literal column (e.g. the current maximum id).
+    With ``major`` (a low-cardinality column such as a load month), every id of a
+    smaller ``major`` value is below every id of a larger one.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = [major, "_bucket"] if major else ["_bucket"]
     bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(n)))
     numbered = bucketed.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*_order(key_cols))))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: a table bounded by the bucket count, safe to broadcast.
+        "_pos", F.row_number().over(Window.partitionBy(*groups).orderBy(*_order(key_cols))))
+    sizes = bucketed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
+    # One row per (major value and) bucket: a small table, ordered in one window and broadcast.
     offsets = sizes.select(
-        "_bucket",
-        F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+        *groups,
+        F.sum("_size").over(Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (numbered.join(F.broadcast(offsets), "_bucket")
+    return (numbered.join(F.broadcast(offsets), groups)
             .withColumn(id_col, (start_col + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos")).cast(id_type))
             .drop("_bucket", "_pos", "_before"))

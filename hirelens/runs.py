@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.context import warehouse_for
-from hirelens.operators import integrity, maintenance
+from hirelens.operators import append, integrity, maintenance
 from hirelens.operators import validate as V
 from hirelens.plans import demand, lookups, matching, model, salary, skills, trends
 from hirelens import schema
@@ -400,3 +400,8 @@ def live_postings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_daily_portal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.daily_portal_counts(spark, _ingested(spark, data_dir))[0]
+
+
+def append_postings_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly loads of the whole feed in month order, computed in one set-based pass."""
+    return append.replay_batches(_raw(spark, data_dir))
