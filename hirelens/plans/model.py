@@ -70,11 +70,14 @@ def fit_salary_model(wh: Warehouse) -> tuple[PipelineModel, DataFrame]:
     held-out postings never influence the fit): small feeds need a stronger
     penalty against the many sparse skill and role columns than large ones.
     """
-    data = labelled_postings(wh)
+    # Read four times by the penalty search and again for scoring: keep it in memory
+    # (recomputed from the warehouse if an executor is lost).
+    data = labelled_postings(wh).persist()
     pipeline = salary_pipeline()
     regression = pipeline.getStages()[-1]
     grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
     search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+                                  parallelism=len(REG_PARAMS),
                                   evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"))
     model = search.fit(data.filter(~F.col("held_out"))).bestModel
     return model, data

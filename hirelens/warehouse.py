@@ -15,6 +15,8 @@ Nothing is ever deleted: every run writes below a folder that must not exist yet
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -166,18 +168,20 @@ def build_tables(keyed: DataFrame, write_dim=None) -> dict[str, DataFrame]:
     """Build the eleven dimensions, the fact and the bridges from keyed staged postings.
 
     ``write_dim`` (name, df) -> df lets the caller materialize each dimension before
-    the fact is resolved against it.
+    the fact is resolved against it; the dimensions are independent, so they are
+    submitted as concurrent Spark jobs.
     """
     materialize = write_dim or (lambda name, df: df)
-    dims = {
-        "dim_time": materialize("dim_time", D.build_dim_time(keyed)),
-        "dim_location": materialize("dim_location", D.build_dim_location(keyed)),
-        "dim_company": materialize("dim_company", D.build_dim_company(keyed)),
-        "dim_job": materialize("dim_job", D.build_dim_job(keyed)),
-        "dim_experience": materialize("dim_experience", D.build_dim_experience(keyed)),
+    builders = {
+        "dim_time": lambda: D.build_dim_time(keyed),
+        "dim_location": lambda: D.build_dim_location(keyed),
+        "dim_company": lambda: D.build_dim_company(keyed),
+        "dim_job": lambda: D.build_dim_job(keyed),
+        "dim_experience": lambda: D.build_dim_experience(keyed),
     }
     for dimension, (table, _, _) in schema.NAME_DIMENSIONS.items():
-        dims[table] = materialize(table, D.build_name_dimension(keyed, dimension))
+        builders[table] = (lambda d=dimension: D.build_name_dimension(keyed, d))
+    dims = in_parallel({name: (lambda n=name, b=build: materialize(n, b())) for name, build in builders.items()})
     tables = dict(dims)
     tables["fact_job_posting"] = FT.build_fact(keyed, dims)
     tables["bridge_job_skill"] = FT.build_bridge(keyed, dims["dim_skill"], "skill")
@@ -185,6 +189,13 @@ def build_tables(keyed: DataFrame, write_dim=None) -> dict[str, DataFrame]:
     return tables
 
 
+def in_parallel(tasks: dict[str, Callable[[], object]], workers: int = 6) -> dict[str, object]:
+    """Run independent driver-side job submissions concurrently (Spark schedules them together)."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_in_memory(raw: DataFrame) -> Warehouse:
     """The warehouse as lazy DataFrames over a raw feed, without writing anything."""
     staged = V.staged_rows(V.checked_versions(raw), keep_declared_counts=True)
@@ -205,9 +216,12 @@ def load_warehouse(spark: SparkSession, feed_path: str, warehouse_path: str) ->
     (V.checked_versions(raw).withColumn("status", status).drop("accepted")
      .write.mode("errorifexists").partitionBy("status").parquet(checked_path))
     checked = spark.read.parquet(checked_path).withColumn("accepted", F.col("status") == "accepted")
-    V.rejected_reasons(checked).write.mode("errorifexists").parquet(f"{root}/posting_quarantine")
     staged = V.staged_rows(checked, keep_declared_counts=True)
-    FT.key_postings(staged).write.mode("errorifexists").parquet(f"{root}/staging")
+    in_parallel({
+        "quarantine": lambda: V.rejected_reasons(checked).write.mode("errorifexists").parquet(
+            f"{root}/posting_quarantine"),
+        "staging": lambda: FT.key_postings(staged).write.mode("errorifexists").parquet(f"{root}/staging"),
+    })
     keyed = spark.read.schema(STAGING_SCHEMA).parquet(f"{root}/staging")
 
     def materialize(name: str, df: DataFrame) -> DataFrame:
@@ -215,6 +229,6 @@ def load_warehouse(spark: SparkSession, feed_path: str, warehouse_path: str) ->
         return read_table(spark, root, name)
 
     tables = build_tables(keyed, materialize)
-    for name in ("fact_job_posting", "bridge_job_skill", "bridge_job_benefit"):
-        write_table(tables[name], root, name)
+    in_parallel({name: (lambda n=name: write_table(tables[n], root, n))
+                 for name in ("fact_job_posting", "bridge_job_skill", "bridge_job_benefit")})
     return read_warehouse(spark, root)
