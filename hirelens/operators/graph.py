@@ -1,10 +1,12 @@
 """Connected components of an edge list, as iterative DataFrame jobs.
 
-Each round propagates the smallest label across every edge and keeps, per vertex,
-the minimum of its own and its neighbours' labels. Rounds stop when no label
-changes, after at most the graph diameter. Labels are checkpointed to the shared
-work folder every round, so the plan stays short and a lost executor only repeats
-one round. Only a count of changed labels reaches the driver.
+Each round applies a large-star and a small-star step: every vertex hands its larger
+neighbours, then its smaller ones, to the smallest vertex it knows. Stars merge until
+each component is one star around its smallest vertex, after a number of rounds that
+grows with the logarithm of the longest path. There is no round limit: the loop ends
+when a round changes no edge. Edges are checkpointed to the shared work folder every
+round, so the plan stays short and a lost executor repeats one round only. Two numbers
+per round reach the driver.
 """
 
 from __future__ import annotations
@@ -15,24 +17,44 @@ from pyspark.sql import functions as F
 from hirelens.session import work_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return (both.filter("dst > src").join(least, "src")
+            .select(F.col("dst").alias("src"), F.col("least").alias("dst"))).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = (edges.join(least, "src").filter("dst > least")
+             .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+    return moved.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+
+
+def star_edges(edges: DataFrame) -> DataFrame:
+    """(id, component) for every vertex that is not the smallest of its component.
+
+    ``edges`` has ``src`` and ``dst`` of one orderable type; direction, repeats and loops do
+    not matter, and edges with a null end are ignored.
+    """
+    work_root(edges.sparkSession)
+    stars = (edges.filter("src <> dst")
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        found = stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if found == state or not found[0]:
+            return stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+        state = found
+        stars = _small_star(_large_star(stars)).checkpoint()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) where component is the smallest id reachable from id.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` of the same type.
     Vertices without edges form their own component.
     """
-    work_root(vertices.sparkSession)
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = vertices.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        pushed = both.join(labels.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "component")
-        updated = (labels.unionByName(pushed).groupBy("id").agg(F.min("component").alias("component"))
-                   .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "id")
-                   .filter(F.col("component") != F.col("_old")).count())
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    return (vertices.select("id").distinct().join(star_edges(edges), "id", "left")
+            .withColumn("component", F.coalesce("component", "id")))
