@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, simhash, substrings
+from hirelens.llm import decontaminate, packing, simhash, substrings, toxicity
+from hirelens.llm.linear import held_out
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,12 +20,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the words that stay."""
-    left = substrings.remove_repeats(_table(spark, folder, "documents"), window=13)
-    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"])
-    return left.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(words, 256).alias("kept_sha256"))
+    cut = substrings.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), window=13)
+    words = F.trim(F.regexp_replace("left.text", r"[\x20\x09-\x0D]+", " "))
+    removed = F.aggregate("left.spans", F.lit(0).cast("long"), lambda n, span: n + span[1])
+    return cut.select("doc_id", "left.n_words", removed.alias("n_removed"), F.sha2(words, 256).alias("kept_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that stands in a document, at a similarity of 0.8 or more."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels that are not held out."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit(docs, _table(spark, folder, "labels"))
+    return (toxicity.score(docs, model).withColumn("held_out", held_out())
+            .withColumn("predicted", (F.col("score") >= toxicity.REJECT_FROM).cast("int"))
+            .select("doc_id", "held_out", "score", "predicted", "worst_start", "worst_length", "worst_score"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, related texts side by side."""
+    return packing.pack(_table(spark, folder, "documents"), window=4096, end_id=2)

@@ -135,7 +135,7 @@ def _resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _repeats(rows)
 
 
-def _cut(text: str | None, parts: list[np.ndarray] | None, window: int) -> tuple[int, list[dict], str]:
+def _cut(text: str | None, parts: list[np.ndarray] | None, window: int) -> tuple[int, list[tuple[int, int]], str]:
     if parts is None or not len(parts):
         return len((text or "").encode("utf-8", "replace").split()), [], text or ""
     spans = factors(np.isin(window_hashes(text, window), np.concatenate(list(parts))), window)
@@ -145,34 +145,41 @@ def _cut(text: str | None, parts: list[np.ndarray] | None, window: int) -> tuple
         kept += words[at:start]
         at = start + length
     kept += words[at:]
-    return len(words), [{"start": a, "length": n} for a, n in spans], b"".join(kept).decode("utf-8").strip(" \t\n\r\v\f")
+    return len(words), spans, b"".join(kept).decode("utf-8").strip(" \t\n\r\v\f")
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: doc_id, n_words, spans of removed words and the text that is left.
+def _cutter(window: int):
+    @F.pandas_udf("n_words long, spans array<array<long>>, text string")
+    def run(text: pd.Series, parts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_cut(t, p, window) for t, p in zip(text, parts, strict=True)],
+                            columns=["n_words", "spans", "text"])
 
-    Words are runs of anything but ASCII white space, compared as they stand. A word goes if
-    it lies in ``window`` consecutive words that also stand in a document with a smaller id.
-    White space between kept words is kept. Null texts count as empty. Rows of one id never
-    remove each other's words, and rows without an id are neither searched nor changed.
-    Other columns of ``docs`` are ignored.
-    """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return run
+
+
+def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
+    """(doc_id, parts): hashes of each document's windows that a document with a smaller id holds too."""
+    rows = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // (_WORD_BYTES * BLOCK_WINDOWS)
-    dealt = rows.filter("doc_id is not null and text is not null").mapInPandas(_deal_windows(window, blocks), _DEALT)
-    # One shuffle serves both kinds: blocks meet in a task, settled windows stay spread out.
+    # Windows of a block meet in one task; those that a chunk has settled stay spread out.
     spread = F.when(F.col("block") < 0, -1 - F.pmod(F.hash(F.col("doc_ids")[0], F.size("hashes")), F.lit(1 << 20)))
-    placed = dealt.withColumn("block", F.coalesce(spread, "block").cast("int"))
-    repeats = (placed.repartition("block").sortWithinPartitions("block")
-               .mapInPandas(_resolve, "doc_id long, hashes array<long>"))
-    found = repeats.groupBy("doc_id").agg(F.collect_list("hashes").alias("parts"))
+    return (rows.mapInPandas(_deal_windows(window, blocks), _DEALT)
+            .withColumn("block", F.coalesce(spread, "block").cast("int"))
+            .repartition("block").sortWithinPartitions("block")
+            .mapInPandas(_resolve, "doc_id long, hashes array<long>")
+            .groupBy("doc_id").agg(F.collect_list("hashes").alias("parts")))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cut = [_cut(t, p, window) for t, p in zip(batch["text"], batch["parts"], strict=True)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [c[0] for c in cut],
-                                "spans": [c[1] for c in cut], "text": [c[2] for c in cut]})
 
-    return rows.join(found, "doc_id", "left").select("doc_id", "text", "parts").mapInPandas(
-        run, "doc_id long, n_words long, spans array<struct<start:long,length:long>>, text string")
+def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+    """``docs`` with a column ``left``: n_words, spans of removed words as [start, length], and the text left.
+
+    Words are runs of anything but ASCII white space, compared as they stand. A word goes if
+    it lies in ``window`` consecutive words that also stand in a document with a smaller id.
+    White space between kept words is kept. Null texts count as empty. Rows of one id never
+    remove each other's words, and rows without an id are neither searched nor changed.
+    Other columns pass through; one named ``left`` is replaced.
+    """
+    found = repeated_windows(docs, window).withColumnsRenamed({"doc_id": "_repeats_of", "parts": "_repeats"})
+    return (docs.join(found, F.col("doc_id") == F.col("_repeats_of"), "left")
+            .withColumn("left", _cutter(window)("text", "_repeats")).drop("_repeats_of", "_repeats"))
