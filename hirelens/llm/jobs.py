@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, packing, simhash, substrings, toxicity
+from hirelens.llm import decontaminate, licenses, packing, quality, simhash, substrings, toxicity
 from hirelens.llm.linear import held_out
 
 
@@ -43,3 +43,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, related texts side by side."""
     return packing.pack(_table(spark, folder, "documents"), window=4096, end_id=2)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; its source is the host, and each language a path below it."""
+    docs = _table(spark, folder, "documents")
+    weights = quality.fit(docs, _table(spark, folder, "labels"))
+    return quality.score(docs, weights, host=F.col("source"), path=F.col("lang")).withColumn("held_out", held_out())
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and notices of every document, with the labels they stand for."""
+    found = licenses.scan(_table(spark, folder, "documents"))
+    names = F.filter("found", lambda s: s["exact"])
+    places = F.transform(names, lambda s: s["first"].cast("long"))
+
+    def labels(spans):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+                        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+                        labels(names).alias("base_labels"), labels(F.col("found")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("found", lambda s: s["share"])), F.lit(0.0)).alias("score"))
