@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, licenses, packing, quality, simhash, substrings, toxicity
+from hirelens.llm import decontaminate, licenses, mtree, packing, quality, sharding, simhash, substrings, toxicity
 from hirelens.llm.linear import held_out
 
 
@@ -65,3 +65,20 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
                         labels(names).alias("base_labels"), labels(F.col("found")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("found", lambda s: s["share"])), F.lit(0.0)).alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", mtree.quantized("embedding", 1024).alias("vector"))
+    return mtree.top_k(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes, close in length, source and language."""
+    def spread(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(1 << 20)) / (1 << 20)
+
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), {
+        "length": F.log2(F.octet_length("text") + 1) / 40, "source": spread("source"), "language": spread("lang")}, shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
