@@ -103,19 +103,14 @@ def _deal_windows(window: int, blocks: int):
 
 
 def _repeats(rows: list[tuple]) -> pd.DataFrame:
-    """(doc_id, hashes) of the windows of one block that a smaller document holds too."""
+    """(doc_id, hash) of the windows of one block that a smaller document holds too."""
     docs = np.concatenate([np.repeat(r[0], r[1]) for r in rows])
     hashes = np.concatenate([r[2] for r in rows])
     order = np.lexsort((docs, hashes))
     docs, hashes = docs[order], hashes[order]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     later = docs > docs[np.maximum.accumulate(np.where(new, np.arange(len(docs)), 0))]
-    docs, hashes = docs[later], hashes[later]
-    order = np.argsort(docs, kind="stable")
-    docs, hashes = docs[order], hashes[order]
-    cuts = np.flatnonzero(docs[1:] != docs[:-1]) + 1
-    return pd.DataFrame({"doc_id": docs[np.concatenate([[0], cuts])] if len(docs) else docs,
-                         "hashes": pd.Series(np.split(hashes, cuts) if len(docs) else [], dtype=object)})
+    return pd.DataFrame({"doc_id": docs[later], "hash": hashes[later]})
 
 
 def _resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,17 +123,17 @@ def _resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows = []
             current = block
             if block < 0:
-                yield pd.DataFrame({"doc_id": doc_ids, "hashes": np.split(hashes, np.cumsum(sizes)[:-1])})
+                yield pd.DataFrame({"doc_id": np.repeat(doc_ids, sizes), "hash": hashes})
             else:
                 rows.append((doc_ids, sizes, hashes))
     if rows:
         yield _repeats(rows)
 
 
-def _cut(text: str | None, parts: list[np.ndarray] | None, window: int) -> tuple[int, list[tuple[int, int]], str]:
-    if parts is None or not len(parts):
+def _cut(text: str | None, repeats: np.ndarray | None, window: int) -> tuple[int, list[tuple[int, int]], str]:
+    if repeats is None or not len(repeats):
         return len((text or "").encode("utf-8", "replace").split()), [], text or ""
-    spans = factors(np.isin(window_hashes(text, window), np.concatenate(list(parts))), window)
+    spans = factors(np.isin(window_hashes(text, window), repeats), window)
     words = _WORD_AND_SPACE.findall(text.encode("utf-8", "replace"))
     kept, at = [], 0
     for start, length in spans:
@@ -150,15 +145,15 @@ def _cut(text: str | None, parts: list[np.ndarray] | None, window: int) -> tuple
 
 def _cutter(window: int):
     @F.pandas_udf("n_words long, spans array<array<long>>, text string")
-    def run(text: pd.Series, parts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(t, p, window) for t, p in zip(text, parts, strict=True)],
+    def run(text: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_cut(t, r, window) for t, r in zip(text, repeats, strict=True)],
                             columns=["n_words", "spans", "text"])
 
     return run
 
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
-    """(doc_id, parts): hashes of each document's windows that a document with a smaller id holds too."""
+    """(doc_id, repeats): hashes of each document's windows that a document with a smaller id holds too."""
     rows = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // (_WORD_BYTES * BLOCK_WINDOWS)
@@ -167,8 +162,8 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     return (rows.mapInPandas(_deal_windows(window, blocks), _DEALT)
             .withColumn("block", F.coalesce(spread, "block").cast("int"))
             .repartition("block").sortWithinPartitions("block")
-            .mapInPandas(_resolve, "doc_id long, hashes array<long>")
-            .groupBy("doc_id").agg(F.collect_list("hashes").alias("parts")))
+            .mapInPandas(_resolve, "doc_id long, hash long")
+            .groupBy("doc_id").agg(F.collect_list("hash").alias("repeats")))
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -180,6 +175,6 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     remove each other's words, and rows without an id are neither searched nor changed.
     Other columns pass through; one named ``left`` is replaced.
     """
-    found = repeated_windows(docs, window).withColumnsRenamed({"doc_id": "_repeats_of", "parts": "_repeats"})
+    found = repeated_windows(docs, window).withColumnsRenamed({"doc_id": "_repeats_of", "repeats": "_repeats"})
     return (docs.join(found, F.col("doc_id") == F.col("_repeats_of"), "left")
             .withColumn("left", _cutter(window)("text", "_repeats")).drop("_repeats_of", "_repeats"))
