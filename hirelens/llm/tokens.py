@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Entries a worker remembers of each kind before it starts afresh.
-_MEMORY = 1_500_000
+_MEMORY = 500_000
 _LETTERS = re.compile(r"[^\W\d_]*")
 _PLAIN_MARKS = re.compile(r"[^\w\s'<]*")
 
