@@ -49,7 +49,8 @@ def replay_batches(raw: DataFrame) -> DataFrame:
     valid = (checked.filter((F.col("_versions") == 1) & (F.size("_reasons") == 0))
              .select("source_job_id", "load_month"))
     first = valid.groupBy("source_job_id").agg(F.min("load_month").alias("load_month"))
-    return number_rows(first, ["source_job_id"], "fact_job_id", id_type="long", major="load_month")
+    return (number_rows(first, ["source_job_id"], "fact_job_id", id_type="long", major="load_month")
+            .select("source_job_id", "load_month", "fact_job_id"))
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:

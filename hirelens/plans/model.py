@@ -33,7 +33,7 @@ def labelled_postings(wh: Warehouse) -> DataFrame:
     p = p.join(lists, "fact_job_id", "left").withColumn(
         "skills", F.coalesce(F.col("skills"), F.array().cast("array<string>")))
     cats = {c: F.coalesce(F.col(c), F.lit(MISSING)) for c in CATEGORIES if c != "years_band"}
-    cats["years_band"] = F.coalesce(F.least(F.col("min_years"), F.lit(15)).cast("string"), F.lit(MISSING))
+    cats["years_band"] = F.coalesce(F.col("min_years").cast("string"), F.lit(MISSING))
     return p.select(
         "source_job_id",
         F.col("avg_salary").cast("double").alias("label"),
@@ -46,20 +46,19 @@ def labelled_postings(wh: Warehouse) -> DataFrame:
 # Ridge penalties tried on a split of the training postings (features are not standardized,
 # so the penalty acts on the salary scale).
 REG_PARAMS = [1.0, 10.0, 100.0, 1000.0]
-# Skills listed by fewer than this share of training postings are left out of the bag.
-MIN_SKILL_SHARE = 0.02
 
 
-def salary_pipeline(reg_param: float = 10.0) -> Pipeline:
+def feature_pipeline(skills: int) -> Pipeline:
+    """All features, every one of the ``skills`` known skills included."""
     indexed = [f"{c}_idx" for c in CATEGORIES]
     encoded = [f"{c}_vec" for c in CATEGORIES]
     return Pipeline(stages=[
         Imputer(inputCols=["min_years"], outputCols=["min_years_filled"], strategy="median"),
         StringIndexer(inputCols=CATEGORIES, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        CountVectorizer(inputCol="skills", outputCol="skills_vec", binary=True, minDF=MIN_SKILL_SHARE),
+        CountVectorizer(inputCol="skills", outputCol="skills_vec", binary=True, minDF=1.0,
+                        vocabSize=max(1, skills)),
         VectorAssembler(inputCols=["min_years_filled", *encoded, "skills_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, standardization=False),
     ])
 
 
@@ -70,17 +69,18 @@ def fit_salary_model(wh: Warehouse) -> tuple[PipelineModel, DataFrame]:
     held-out postings never influence the fit): small feeds need a stronger
     penalty against the many sparse skill and role columns than large ones.
     """
-    # Read four times by the penalty search and again for scoring: keep it in memory
-    # (recomputed from the warehouse if an executor is lost).
-    data = labelled_postings(wh).persist()
-    pipeline = salary_pipeline()
-    regression = pipeline.getStages()[-1]
+    data = labelled_postings(wh)
+    features = feature_pipeline(wh["dim_skill"].count()).fit(data.filter(~F.col("held_out")))
+    # Read four times by the penalty search: keep it in memory (recomputed if an executor is lost).
+    train = features.transform(data.filter(~F.col("held_out"))).select("features", "label").persist()
+    regression = LinearRegression(featuresCol="features", labelCol="label", standardization=False)
     grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
-    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+    search = TrainValidationSplit(estimator=regression, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
                                   parallelism=len(REG_PARAMS),
                                   evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"))
-    model = search.fit(data.filter(~F.col("held_out"))).bestModel
-    return model, data
+    best = search.fit(train).bestModel
+    train.unpersist()
+    return PipelineModel(stages=[*features.stages, best]), data
 
 
 def predict_salary(wh: Warehouse) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelens.context import warehouse_for
 from hirelens.operators import append, integrity, maintenance
 from hirelens.operators import validate as V
-from hirelens.plans import demand, lookups, matching, model, salary, skills, trends
+from hirelens.plans import demand, lookups, matching, model, pay_gaps, salary, skills, trends
 from hirelens import schema
 from hirelens.schema import NAME_DIMENSIONS
 from hirelens.streaming import ingest
@@ -405,3 +405,22 @@ def streaming_daily_portal_counts(spark: SparkSession, data_dir: str) -> DataFra
 def append_postings_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly loads of the whole feed in month order, computed in one set-based pass."""
     return append.replay_batches(_raw(spark, data_dir))
+
+
+# Pay within like groups ------------------------------------------------------------------
+
+def salary_by_city_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay_gaps.salary_by_city_band(warehouse_for(spark, data_dir))
+
+
+def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay_gaps.skill_salary_premium(warehouse_for(spark, data_dir))
+
+
+def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay_gaps.salary_outliers(warehouse_for(spark, data_dir))
+
+
+def time_to_fill_by_portal(spark: SparkSession, data_dir: str) -> DataFrame:
+    withdrawals = feed.read_withdrawals(spark, feed.table_path(data_dir, feed.WITHDRAWALS))
+    return pay_gaps.time_to_fill_by_portal(V.valid_postings(_raw(spark, data_dir)), withdrawals)

@@ -129,14 +129,14 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     if name == "fact_job_posting":
         if "posting_year" not in df.columns:
             df = df.withColumn("posting_year", F.floor(F.col("time_id") / 10000).cast("int"))
-        # One shuffle on the partition column keeps file counts per year bounded.
-        df = df.repartition("posting_year")
+        # Ranges split a dominant year over many tasks and keep days and places together.
+        df = df.repartitionByRange("posting_year", "time_id", "location_id", "fact_job_id")
         _write(df, path, ["posting_year"], ["time_id", "location_id"])
     elif name.startswith("bridge_"):
         member = df.columns[1]
         _write(df.repartitionByRange(member, "fact_job_id"), path, sort_by=[member, "fact_job_id"])
     else:
-        _write(df.coalesce(1) if name.startswith("dim_") else df, path)
+        _write(df, path)
     return path
 
 
