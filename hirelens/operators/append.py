@@ -56,7 +56,9 @@ def replay_batches(raw: DataFrame) -> DataFrame:
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(DONE).parquet(f"{root}/_done")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.functions import columns as C
 from hirelens.operators.validate import RAW_COLUMNS, row_reasons
@@ -38,14 +40,26 @@ def _append_batch(path: str):
     return write
 
 
-def _run(query_df: DataFrame, sink: str, checkpoint: str, mode: str = "update", name: str | None = None,
-         available_now: bool = True) -> None:
+def _start(query_df: DataFrame, sink: str, checkpoint: str, mode: str = "update",
+           available_now: bool = True) -> StreamingQuery:
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(_append_batch(sink)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    q.awaitTermination()
+    return writer.start()
+
+
+def _await(*queries: StreamingQuery) -> None:
+    """Wait for all queries, which run side by side; the first failure stops the others and is raised."""
+    try:
+        while any(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(1)
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def conformed_stream(raw: DataFrame) -> DataFrame:
@@ -77,12 +91,12 @@ def ingest_postings(spark: SparkSession, raw_stream: DataFrame, out_path: str,
                     available_now: bool = True) -> None:
     """Run (or resume) the posting ingest; state and outputs live below ``out_path``."""
     conformed = conformed_stream(raw_stream)
-    _run(first_valid_arrival(conformed), f"{out_path}/kept_updates", f"{out_path}/_checkpoint/kept",
-         available_now=available_now)
+    kept = _start(first_valid_arrival(conformed), f"{out_path}/kept_updates", f"{out_path}/_checkpoint/kept",
+                  available_now=available_now)
     rejected = conformed.filter(F.size("reasons") > 0).select(
         "source_job_id", "ingested_at", F.explode("reasons").alias("reason"))
-    _run(rejected, f"{out_path}/quarantine", f"{out_path}/_checkpoint/quarantine", mode="append",
-         available_now=available_now)
+    _await(kept, _start(rejected, f"{out_path}/quarantine", f"{out_path}/_checkpoint/quarantine", mode="append",
+                        available_now=available_now))
 
 
 def _latest(spark: SparkSession, path: str, key: str) -> DataFrame:
@@ -103,8 +117,8 @@ def kept_postings(spark: SparkSession, out_path: str) -> DataFrame:
 def ingest_withdrawals(spark: SparkSession, withdrawals_stream: DataFrame, out_path: str,
                        available_now: bool = True) -> None:
     latest = withdrawals_stream.groupBy("source_job_id").agg(F.max("withdrawn_at").alias("last_withdrawn_at"))
-    _run(latest, f"{out_path}/withdrawal_updates", f"{out_path}/_checkpoint/withdrawals",
-         available_now=available_now)
+    _await(_start(latest, f"{out_path}/withdrawal_updates", f"{out_path}/_checkpoint/withdrawals",
+                  available_now=available_now))
 
 
 def live_postings(spark: SparkSession, out_path: str) -> DataFrame:
@@ -112,7 +126,9 @@ def live_postings(spark: SparkSession, out_path: str) -> DataFrame:
     kept = kept_postings(spark, out_path)
     try:
         withdrawn = _latest(spark, f"{out_path}/withdrawal_updates", "source_job_id")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return kept.select("source_job_id", "ingested_at")
     joined = kept.join(withdrawn.select("source_job_id", "last_withdrawn_at"), "source_job_id", "left")
     alive = F.col("last_withdrawn_at").isNull() | (F.col("last_withdrawn_at") < F.col("ingested_at"))

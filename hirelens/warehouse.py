@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from hirelens import schema
 from hirelens.functions import columns as C
@@ -215,7 +215,9 @@ def load_warehouse(spark: SparkSession, feed_path: str, warehouse_path: str) ->
     status = F.when(F.col("accepted"), "accepted").otherwise("rejected")
     (V.checked_versions(raw).withColumn("status", status).drop("accepted")
      .write.mode("errorifexists").partitionBy("status").parquet(checked_path))
-    checked = spark.read.parquet(checked_path).withColumn("accepted", F.col("status") == "accepted")
+    written = StructType([*[f for f in V.checked_versions(raw).schema if f.name != "accepted"],
+                          StructField("status", StringType())])
+    checked = spark.read.schema(written).parquet(checked_path).withColumn("accepted", F.col("status") == "accepted")
     staged = V.staged_rows(checked, keep_declared_counts=True)
     in_parallel({
         "quarantine": lambda: V.rejected_reasons(checked).write.mode("errorifexists").parquet(

@@ -11,7 +11,7 @@ from hirelens import runs
 from hirelens.context import warehouse_for
 from hirelens.operators.graph import connected_components
 from hirelens.plans import demand, lookups, model
-from hirelens.warehouse import read_table, write_table
+from hirelens.warehouse import load_warehouse, read_table, write_table
 
 
 def test_a_long_path_is_one_component(spark):
@@ -67,3 +67,10 @@ def test_monthly_loads_keep_their_order(spark, data_root):
     rows = sorted(loads.collect(), key=lambda r: r.fact_job_id)
     assert [r.load_month for r in rows] == sorted(r.load_month for r in rows)
     assert len({r.fact_job_id for r in rows}) == len(rows)
+
+
+def test_an_empty_feed_loads_empty_tables(spark, data_root, tmp_path):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/job_postings.parquet").limit(0)
+    feed.write.parquet(f"{tmp_path}/feed")
+    loaded = load_warehouse(spark, f"{tmp_path}/feed", f"{tmp_path}/warehouse")
+    assert {r.rows for r in loaded.counts().collect()} == {0}
