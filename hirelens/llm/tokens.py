@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import re
+import string
+import struct
 import unicodedata
 
 import numpy as np
@@ -10,8 +11,8 @@ from tokenizers import Tokenizer
 
 # Entries a worker remembers of each kind before it starts afresh.
 _MEMORY = 500_000
-_LETTERS = re.compile(r"[^\W\d_]*")
-_PLAIN_MARKS = re.compile(r"[^\w\s'<]*")
+# Marks that form no contraction and open no control token.
+_MARKS = "".join(set(string.punctuation) - set("'<_"))
 
 
 class WordTokenizer(dict):
@@ -25,6 +26,7 @@ class WordTokenizer(dict):
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self._split, self._merges = self._tokenizer.pre_tokenizer, self._tokenizer.model
         self.vocabulary = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
         self._parts: dict[str, bytes] = {"": b""}
@@ -38,23 +40,26 @@ class WordTokenizer(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))), self.dtype)
 
     def __missing__(self, chunk: str) -> bytes:
-        letters = _LETTERS.match(chunk)[0]
-        marks = chunk[len(letters):]
-        if ((not letters or letters.isalpha()) and _PLAIN_MARKS.fullmatch(marks) and "Σ" not in letters
-                and unicodedata.is_normalized("NFC", chunk)):
-            self[chunk] = ids = self._part(letters.lower()) + self._part(marks)
+        letters = chunk.rstrip(_MARKS)
+        lower = letters.lower()
+        plain = not letters or lower.isalpha() and (
+            letters.isascii() or "Σ" not in letters and unicodedata.is_normalized("NFC", letters))
+        if plain:
+            self[chunk] = ids = self._part(lower) + self._part(chunk[len(letters):])
         else:
-            self[chunk] = ids = self._ids(chunk)
+            self[chunk] = ids = self._bytes(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
         return ids
 
     def _part(self, part: str) -> bytes:
+        """Ids of lower-case letters or of marks, which need no normalizing any more."""
         ids = self._parts.get(part)
         if ids is None:
-            ids = self._parts[part] = self._ids(part)
+            pieces = [part] if part.isascii() else [p for p, _ in self._split.pre_tokenize_str(part)]
+            self._parts[part] = ids = self._bytes([t.id for p in pieces for t in self._merges.tokenize(p)])
         return ids
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
 
 
 _loaded: dict[str, WordTokenizer] = {}

@@ -256,3 +256,16 @@ def test_packing_places_every_token_once(docs, rows, empty):
             assert p.ids_crc32 == zlib.crc32(ids[p.start:at].tobytes())
         assert at == len(ids)
     assert packing.pack(empty).count() == 0
+
+
+def test_word_encoding_equals_the_tokenizer():
+    from hirelens.llm.tokens import word_tokenizer
+
+    words = word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Fragments made up to meet contractions, control tokens, odd spaces and letters that change when lowered.
+    parts = [*"abZİΣσéé'´`<|>_-.,!?0９½ \n\t\u0085漢字ẞßǅK", "don't", "it's ", "<|endoftext|>", "O'", "'S"]
+    picked = np.random.default_rng(1)
+    for _ in range(5000):
+        text = "".join(picked.choice(parts, picked.integers(0, 12)))
+        assert words.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
