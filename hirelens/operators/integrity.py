@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.schema import FOREIGN_KEYS, NAME_DIMENSIONS
+from hirelens.schema import FOREIGN_KEYS, NAME_DIMENSIONS, NATURAL_KEYS, WAREHOUSE_TABLES
 from hirelens.sources.feed import micros_after_midnight
 from hirelens.warehouse import Warehouse
 
@@ -99,4 +99,21 @@ def remove_members(wh: Warehouse, dimension: str, names: list[str]) -> Warehouse
     return wh.replace(**{table: wh[table].filter(~F.col(name_col).isin(names))})
 
 
+def duplicate_keys(wh: Warehouse) -> DataFrame:
+    """Per table and kind of key, the values held by several rows and the rows beyond one each.
 
+    A key with a null part never counts as repeated.
+    """
+    keys = [(t, "primary", wh[t].columns[:2 if t.startswith("bridge_") else 1]) for t in WAREHOUSE_TABLES]
+    keys += [(t, "natural", columns) for t, columns in NATURAL_KEYS.items()]
+    parts = []
+    for table, kind, columns in keys:
+        repeated = wh[table].dropna(subset=columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        parts.append(repeated.agg(F.count(F.lit(1)).alias("repeated_keys"),
+                                  F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("surplus_rows"))
+                     .select(F.lit(table).alias("table_name"), F.lit(kind).alias("key_kind"), "repeated_keys",
+                             "surplus_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.context import warehouse_for
-from hirelens.operators import append, integrity, maintenance
+from hirelens.operators import append, integrity, maintenance, variants
 from hirelens.operators import validate as V
-from hirelens.plans import demand, lookups, matching, model, pay_gaps, salary, skills, trends
+from hirelens.plans import demand, lookups, market_cube, matching, model, pay_gaps, salary, skills, trends
 from hirelens import schema
 from hirelens.schema import NAME_DIMENSIONS
 from hirelens.streaming import ingest
@@ -424,3 +424,16 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_fill_by_portal(spark: SparkSession, data_dir: str) -> DataFrame:
     withdrawals = feed.read_withdrawals(spark, feed.table_path(data_dir, feed.WITHDRAWALS))
     return pay_gaps.time_to_fill_by_portal(V.valid_postings(_raw(spark, data_dir)), withdrawals)
+
+
+# Tidier names and precomputed figures ------------------------------------------------------
+
+def merge_member_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.merge_member_variants(warehouse_for(spark, data_dir), fresh_folder(spark, "merged"))[1]
+
+
+def build_market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cube as a table and read it back."""
+    path = fresh_folder(spark, "market_cube")
+    market_cube.build_market_cube(warehouse_for(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -239,3 +239,14 @@ FOREIGN_KEYS = {
     "fk_fact_job_benefit": ("bridge_job_benefit", "fact_job_id", "fact_job_posting", "fact_job_id"),
     "fk_benefit": ("bridge_job_benefit", "benefit_id", "dim_benefit", "benefit_id"),
 }
+
+# What identifies a member or a posting in the source, besides the ids given by the load.
+NATURAL_KEYS = {
+    "dim_time": ["full_date"],
+    "dim_location": ["country", "city"],
+    "dim_company": ["company_name"],
+    "dim_job": ["job_title", "role"],
+    "dim_experience": ["experience_text"],
+    **{table: [name_col] for table, _, name_col in NAME_DIMENSIONS.values()},
+    "fact_job_posting": ["source_job_id"],
+}

@@ -145,3 +145,33 @@ def test_orphans_after_member_loss(spark, folder):
     damaged = integrity.remove_members(wh, "portal", [portal])
     rows = integrity.orphan_references(damaged, names=wh).collect()
     assert [(r.constraint_name, r.member_name, r.rows) for r in rows] == [("fk_portal", portal, used)]
+
+
+def test_merging_variants_keeps_postings_and_counters(spark, folder):
+    from hirelens.context import warehouse_for
+    from hirelens.operators import integrity, variants
+
+    wh = warehouse_for(spark, folder)
+    merged, report = variants.merge_member_variants(wh, fresh_folder(spark, "merge-test"))
+    assert report.count() > 0
+    assert merged["fact_job_posting"].count() == wh["fact_job_posting"].count()
+    assert integrity.orphan_references(merged).count() == 0
+    assert variants.find_variants(merged).count() == 0
+    for dimension in ("skill", "benefit"):
+        links = merged[f"bridge_job_{dimension}"].groupBy("fact_job_id").count()
+        off = merged["fact_job_posting"].join(links, "fact_job_id", "left").filter(
+            F.coalesce("count", F.lit(0)) != F.col(f"{dimension}_count"))
+        assert off.count() == 0
+
+
+def test_duplicate_keys_are_counted(spark, folder):
+    from hirelens.context import warehouse_for
+    from hirelens.operators import integrity
+
+    wh = warehouse_for(spark, folder)
+    clean = integrity.duplicate_keys(wh).collect()
+    assert len(clean) == 26 and not any(r.repeated_keys or r.surplus_rows for r in clean)
+    portal = wh["dim_portal"].limit(1)
+    damaged = wh.replace(dim_portal=wh["dim_portal"].unionByName(portal).unionByName(portal))
+    found = [tuple(r) for r in integrity.duplicate_keys(damaged).collect() if r.surplus_rows]
+    assert found == [("dim_portal", "primary", 1, 2), ("dim_portal", "natural", 1, 2)]
