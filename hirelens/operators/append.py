@@ -17,19 +17,20 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hirelens import schema
 from hirelens.functions import columns as C
 from hirelens.operators import dimensions as D
 from hirelens.operators import fact as FT
 from hirelens.operators import validate as V
+from hirelens.operators.dimensions import new_members
 from hirelens.operators.keys import number_rows
-from hirelens.warehouse import STAGING_SCHEMA, read_table, write_table
+from hirelens.warehouse import FACT_READ_SCHEMA, STAGING_SCHEMA, in_parallel, write_table
 
-DONE = schema.StructType([schema.StructField("batch", schema.StringType(), False),
-                          schema.StructField("folder", schema.StringType(), False)])
+DONE = StructType([StructField("batch", StringType(), False), StructField("folder", StringType(), False)])
 
 
 def batch_months(raw: DataFrame) -> DataFrame:
@@ -53,85 +54,84 @@ def replay_batches(raw: DataFrame) -> DataFrame:
             .select("source_job_id", "load_month", "fact_job_id"))
 
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+def committed_batches(spark: SparkSession, root: str) -> list[Row]:
+    """The log of loaded batches: one small row (batch, folder) each."""
     try:
-        return spark.read.schema(DONE).parquet(f"{root}/_done")
+        return spark.read.schema(DONE).parquet(f"{root}/_done").collect()
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return []
 
 
-def _current(spark: SparkSession, root: str, folders: list[str]) -> dict[str, DataFrame] | None:
-    if not folders:
-        return None
-    tables = {}
-    for name in schema.WAREHOUSE_TABLES:
-        # Each batch folder is its own partitioned table; read them one by one and union.
-        parts = [spark.read.schema(_schema_for(name)).parquet(f"{root}/batches/{f}/{name}") for f in folders]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        tables[name] = out
-    return tables
+def read_batches(spark: SparkSession, root: str, name: str, columns: StructType, done: list[Row]) -> DataFrame:
+    """The committed batches of one table as a single relation, with the ``batch`` folder of each row."""
+    with_batch = StructType([*columns.fields, StructField("batch", StringType())])
+    rows = spark.read.schema(with_batch).parquet(f"{root}/{name}")
+    return rows.filter(F.col("batch").isin([r.folder for r in done]))
 
 
-def _schema_for(name: str):
-    from hirelens.warehouse import FACT_READ_SCHEMA
+def current_tables(spark: SparkSession, root: str, done: list[Row]) -> dict[str, DataFrame]:
+    """All warehouse tables as of the committed batches; empty before the first one."""
+    schemas = {**schema.WAREHOUSE_TABLES, "fact_job_posting": FACT_READ_SCHEMA}
+    return {n: read_batches(spark, root, n, s, done).drop("batch") for n, s in schemas.items()} if done else {}
 
-    return FACT_READ_SCHEMA if name == "fact_job_posting" else schema.WAREHOUSE_TABLES[name]
+
+def write_batch_tables(keyed: DataFrame, existing: dict[str, DataFrame], root: str, folder: str) -> None:
+    """Write the new members, fact rows and links of one batch of keyed postings."""
+    spark = keyed.sparkSession
+    builders = {
+        "dim_time": lambda: new_members(D.build_dim_time(keyed), existing.get("dim_time"), ["time_id"]),
+        "dim_location": lambda: D.build_dim_location(keyed, existing.get("dim_location")),
+        "dim_company": lambda: D.build_dim_company(keyed, existing.get("dim_company")),
+        "dim_job": lambda: D.build_dim_job(keyed, existing.get("dim_job")),
+        "dim_experience": lambda: D.build_dim_experience(keyed, existing.get("dim_experience")),
+    }
+    for dimension, (table, _, _) in schema.NAME_DIMENSIONS.items():
+        builders[table] = (lambda d=dimension, t=table: D.build_name_dimension(keyed, d, existing.get(t)))
+
+    def write_members(table: str) -> DataFrame:
+        path = write_table(builders[table](), root, table, folder)
+        fresh = spark.read.schema(schema.WAREHOUSE_TABLES[table]).parquet(path)
+        return fresh.unionByName(existing[table]) if existing else fresh
+
+    dims = in_parallel({t: (lambda t=t: write_members(t)) for t in builders})
+    in_parallel({
+        "fact": lambda: write_table(FT.build_fact(keyed, dims), root, "fact_job_posting", folder),
+        "skills": lambda: write_table(FT.build_bridge(keyed, dims["dim_skill"], "skill"), root, "bridge_job_skill",
+                                      folder),
+        "benefits": lambda: write_table(FT.build_bridge(keyed, dims["dim_benefit"], "benefit"), root,
+                                        "bridge_job_benefit", folder),
+    })
+
+
+def commit_batch(spark: SparkSession, root: str, label: str, folder: str) -> None:
+    spark.createDataFrame([(label, folder)], DONE).coalesce(1).write.mode("append").parquet(f"{root}/_done")
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, root: str, label: str) -> bool:
     """Load one raw batch into the warehouse at ``root``; False when it was already loaded."""
-    log = _committed(spark, root)
-    done = [] if log is None else log.collect()
+    done = committed_batches(spark, root)
     if any(r.batch == label for r in done):
         return False
-    current = _current(spark, root, [r.folder for r in done])
+    current = current_tables(spark, root, done)
     folder = f"{label}-{uuid.uuid4().hex[:8]}"
-    out = f"{root}/batches/{folder}"
     checked = V.checked_versions(batch)
-    V.rejected_reasons(checked).write.mode("errorifexists").parquet(f"{out}/posting_quarantine")
-    staged = V.staged_rows(checked, keep_declared_counts=True)
-    if current is not None:
+    V.rejected_reasons(checked).write.mode("errorifexists").parquet(f"{root}/posting_quarantine/batch={folder}")
+    staged, start = V.staged_rows(checked, keep_declared_counts=True), 0
+    if current:
         staged = staged.join(current["fact_job_posting"].select("source_job_id"), "source_job_id", "left_anti")
         start = current["fact_job_posting"].agg(F.coalesce(F.max("fact_job_id"), F.lit(0))).first()[0]
-    else:
-        start = 0
-    FT.key_postings(staged, F.lit(start)).write.mode("errorifexists").parquet(f"{out}/staging")
-    keyed = spark.read.schema(STAGING_SCHEMA).parquet(f"{out}/staging")
-    existing = current or {}
-    builders = {
-        "dim_time": lambda: D.build_dim_time(keyed).join(existing["dim_time"].select("time_id"), "time_id",
-                                                          "left_anti") if existing else D.build_dim_time(keyed),
-        "dim_location": lambda: D.build_dim_location(keyed, existing.get("dim_location")),
-        "dim_company": lambda: D.build_dim_company(keyed, existing.get("dim_company")),
-        "dim_job": lambda: D.build_dim_job(keyed, existing.get("dim_job")),
-        "dim_experience": lambda: D.build_dim_experience(keyed, existing.get("dim_experience")),
-    }
-    for dimension, (table, _, _) in schema.NAME_DIMENSIONS.items():
-        builders[table] = (lambda d=dimension, t=table: D.build_name_dimension(keyed, d, existing.get(t)))
-    dims = {}
-    for table, build in builders.items():
-        write_table(build(), out, table)
-        fresh = read_table(spark, out, table)
-        dims[table] = fresh.unionByName(existing[table]) if existing else fresh
-    write_table(FT.build_fact(keyed, dims), out, "fact_job_posting")
-    write_table(FT.build_bridge(keyed, dims["dim_skill"], "skill"), out, "bridge_job_skill")
-    write_table(FT.build_bridge(keyed, dims["dim_benefit"], "benefit"), out, "bridge_job_benefit")
-    spark.createDataFrame([(label, folder)], DONE).write.mode("append").parquet(f"{root}/_done")
+    staging = f"{root}/staging/batch={folder}"
+    FT.key_postings(staged, F.lit(start)).write.mode("errorifexists").parquet(staging)
+    write_batch_tables(spark.read.schema(STAGING_SCHEMA).parquet(staging), current, root, folder)
+    commit_batch(spark, root, label, folder)
     return True
 
 
 def loaded_postings(spark: SparkSession, root: str) -> DataFrame:
     """(source_job_id, load_month, fact_job_id) of every posting loaded through ``append_batch``."""
-    log = _committed(spark, root)
-    parts = []
-    for r in log.collect():
-        fact = spark.read.schema(_schema_for("fact_job_posting")).parquet(f"{root}/batches/{r.folder}/fact_job_posting")
-        parts.append(fact.select("source_job_id", F.to_date(F.lit(r.batch)).alias("load_month"), "fact_job_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    done = committed_batches(spark, root)
+    labels = spark.createDataFrame(done, DONE).select(F.to_date("batch").alias("load_month"), F.col("folder").alias("batch"))
+    return (read_batches(spark, root, "fact_job_posting", FACT_READ_SCHEMA, done).join(labels, "batch")
+            .select("source_job_id", "load_month", "fact_job_id"))

@@ -9,6 +9,8 @@ the whole row, and only the few distinct versions per posting are shuffled by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,9 +76,9 @@ def checked_versions(raw: DataFrame) -> DataFrame:
             .withColumn("accepted", (F.col("versions") == 1) & (F.size("reasons") == 0)))
 
 
-def staged_rows(checked: DataFrame, keep_declared_counts: bool = False) -> DataFrame:
-    """Accepted versions as clean staging rows (the valid postings)."""
-    cols = []
+def staged_rows(checked: DataFrame, keep_declared_counts: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Accepted versions as clean staging rows (the valid postings), with any ``extra`` columns."""
+    cols = [F.col(c) for c in extra]
     for c in STAGED_COLUMNS:
         if c in ("min_salary", "max_salary"):
             cols.append(F.col(f"{c}_value").alias(c))

@@ -16,7 +16,7 @@ from hirelens.operators import validate as V
 from hirelens.plans import demand, lookups, market_cube, matching, model, pay_gaps, salary, skills, trends
 from hirelens import schema
 from hirelens.schema import NAME_DIMENSIONS
-from hirelens.streaming import ingest
+from hirelens.streaming import ingest, load
 from hirelens.session import fresh_folder
 from hirelens.sources import feed
 from hirelens.warehouse import write_warehouse
@@ -402,6 +402,14 @@ def streaming_daily_portal_counts(spark: SparkSession, data_dir: str) -> DataFra
     return ingest.daily_portal_counts(spark, _ingested(spark, data_dir))[0]
 
 
+def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream postings and withdrawals into a new warehouse and count its tables."""
+    out = fresh_folder(spark, "streamed")
+    load.load_streams(feed.read_postings_stream(spark, feed.table_path(data_dir, feed.POSTINGS)),
+                      feed.read_stream(spark, feed.table_path(data_dir, feed.WITHDRAWALS), schema.WITHDRAWALS), out)
+    return load.streamed_warehouse(spark, out).counts()
+
+
 def append_postings_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly loads of the whole feed in month order, computed in one set-based pass."""
     return append.replay_batches(_raw(spark, data_dir))

@@ -53,8 +53,14 @@ def read_stream(spark: SparkSession, path: str, table_schema, max_files_per_trig
 
 
 def read_postings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The posting feed as an unbounded stream of Parquet files."""
-    return read_stream(spark, path, schema.RAW_POSTINGS, max_files_per_trigger)
+    """The posting feed as an unbounded stream of Parquet files, at least one of which has arrived.
+
+    As in ``read_postings``, files without a ``job_count`` column mean one opening per posting.
+    """
+    rows = read_stream(spark, path, schema.RAW_POSTINGS, max_files_per_trigger)
+    if "job_count" not in spark.read.parquet(path).columns:
+        rows = rows.withColumn("job_count", F.lit(1).cast("int"))
+    return rows
 
 
 def read_withdrawals(spark: SparkSession, path: str) -> DataFrame:

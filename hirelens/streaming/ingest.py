@@ -20,6 +20,7 @@ last committed batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,23 +34,23 @@ KEPT_COLUMNS = ["source_job_id", "ingested_at", "posted_date", "company_name", "
                 "max_salary", "job_count", "skills"]
 
 
-def _append_batch(path: str):
+def append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
          .write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}"))
     return write
 
 
-def _start(query_df: DataFrame, sink: str, checkpoint: str, mode: str = "update",
+def start_query(query_df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update",
            available_now: bool = True) -> StreamingQuery:
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_batch(sink)))
+              .foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _await(*queries: StreamingQuery) -> None:
+def await_queries(*queries: StreamingQuery) -> None:
     """Wait for all queries, which run side by side; the first failure stops the others and is raised."""
     try:
         while any(q.isActive for q in queries):
@@ -91,15 +92,27 @@ def ingest_postings(spark: SparkSession, raw_stream: DataFrame, out_path: str,
                     available_now: bool = True) -> None:
     """Run (or resume) the posting ingest; state and outputs live below ``out_path``."""
     conformed = conformed_stream(raw_stream)
-    kept = _start(first_valid_arrival(conformed), f"{out_path}/kept_updates", f"{out_path}/_checkpoint/kept",
+    kept = start_query(first_valid_arrival(conformed), append_changes(f"{out_path}/kept_updates"), f"{out_path}/_checkpoint/kept",
                   available_now=available_now)
+    await_queries(kept, quarantine_rejected(conformed, out_path, available_now))
+
+
+def quarantine_rejected(conformed: DataFrame, out_path: str, available_now: bool = True) -> StreamingQuery:
+    """Start writing every rejected row with each of its reasons."""
     rejected = conformed.filter(F.size("reasons") > 0).select(
         "source_job_id", "ingested_at", F.explode("reasons").alias("reason"))
-    _await(kept, _start(rejected, f"{out_path}/quarantine", f"{out_path}/_checkpoint/quarantine", mode="append",
-                        available_now=available_now))
+    return start_query(rejected, append_changes(f"{out_path}/quarantine"), f"{out_path}/_checkpoint/quarantine",
+                       mode="append", available_now=available_now)
+
+
+def quarantined_rows(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rejected rows and reasons; of a batch that was written twice, one attempt counts."""
+    rows = spark.read.parquet(f"{out_path}/quarantine")
+    attempts = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(attempts, ["batch", "attempt"]).select("source_job_id", "ingested_at", "reason")
 
 
-def _latest(spark: SparkSession, path: str, key: str) -> DataFrame:
+def latest_state(spark: SparkSession, path: str, key: str) -> DataFrame:
     updates = spark.read.parquet(path)
     w = Window.partitionBy(key).orderBy(F.col("_batch").desc())
     return updates.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
@@ -107,32 +120,40 @@ def _latest(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 def kept_postings(spark: SparkSession, out_path: str) -> DataFrame:
     """The current kept posting per source_job_id, as left by the ingest stream."""
-    state = _latest(spark, f"{out_path}/kept_updates", "source_job_id")
+    state = latest_state(spark, f"{out_path}/kept_updates", "source_job_id")
     unique = F.col("lo.r") == F.col("hi.r")
     return state.filter(unique).select(
         "source_job_id", F.timestamp_micros(F.col("lo.t")).alias("ingested_at"),
         *[F.col(f"lo.r.{c}").alias(c) for c in KEPT_COLUMNS[2:]])
 
 
+def track_withdrawals(withdrawals_stream: DataFrame, out_path: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping the latest withdrawal of each posting."""
+    latest = withdrawals_stream.groupBy("source_job_id").agg(F.max("withdrawn_at").alias("last_withdrawn_at"))
+    return start_query(latest, append_changes(f"{out_path}/withdrawal_updates"),
+                       f"{out_path}/_checkpoint/withdrawals", available_now=available_now)
+
+
 def ingest_withdrawals(spark: SparkSession, withdrawals_stream: DataFrame, out_path: str,
                        available_now: bool = True) -> None:
-    latest = withdrawals_stream.groupBy("source_job_id").agg(F.max("withdrawn_at").alias("last_withdrawn_at"))
-    _await(_start(latest, f"{out_path}/withdrawal_updates", f"{out_path}/_checkpoint/withdrawals",
-                  available_now=available_now))
+    await_queries(track_withdrawals(withdrawals_stream, out_path, available_now))
 
 
-def live_postings(spark: SparkSession, out_path: str) -> DataFrame:
-    """Kept postings not withdrawn at or after their arrival."""
-    kept = kept_postings(spark, out_path)
+def not_withdrawn(kept: DataFrame, out_path: str) -> DataFrame:
+    """The kept postings without a withdrawal at or after their arrival."""
     try:
-        withdrawn = _latest(spark, f"{out_path}/withdrawal_updates", "source_job_id")
+        withdrawn = latest_state(kept.sparkSession, f"{out_path}/withdrawal_updates", "source_job_id")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return kept.select("source_job_id", "ingested_at")
+        return kept
     joined = kept.join(withdrawn.select("source_job_id", "last_withdrawn_at"), "source_job_id", "left")
     alive = F.col("last_withdrawn_at").isNull() | (F.col("last_withdrawn_at") < F.col("ingested_at"))
-    return joined.filter(alive).select("source_job_id", "ingested_at")
+    return joined.filter(alive).drop("last_withdrawn_at")
+
+
+def live_postings(spark: SparkSession, out_path: str) -> DataFrame:
+    return not_withdrawn(kept_postings(spark, out_path), out_path).select("source_job_id", "ingested_at")
 
 
 def daily_portal_counts(spark: SparkSession, out_path: str, late_days: int = 30) -> tuple[DataFrame, DataFrame]:

@@ -123,9 +123,9 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Write one warehouse table in its layout; returns its folder."""
-    path = f"{root}/{name}"
+def write_table(df: DataFrame, root: str, name: str, batch: str | None = None) -> str:
+    """Write one warehouse table, or one batch of it, in its layout; returns its folder."""
+    path = f"{root}/{name}" + (f"/batch={batch}" if batch else "")
     if name == "fact_job_posting":
         if "posting_year" not in df.columns:
             df = df.withColumn("posting_year", F.floor(F.col("time_id") / 10000).cast("int"))
