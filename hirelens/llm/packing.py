@@ -52,16 +52,15 @@ def _tokenize(path: str, window: int, end_id: int):
     return run
 
 
-def _frequencies(dtype: np.dtype):
+def _frequencies(dtype: np.dtype, vocabulary: int):
     """(token, docs): how many rests hold each token, added up per task."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int64)
+        total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            held = [np.unique(np.frombuffer(ids, dtype)) for ids in batch["ids"]]
-            if held:
-                found = np.bincount(np.concatenate(held))
-                total = np.pad(total, (0, max(0, len(found) - len(total))))
-                total[:len(found)] += found
+            for ids in batch["ids"]:
+                held = np.frombuffer(ids, dtype)
+                # An assignment by index counts a repeated token once.
+                total[held] = total[held] + 1
         token = np.flatnonzero(total)
         yield pd.DataFrame({"token": token, "docs": total[token]})
 
@@ -167,7 +166,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 4096, end_
     rests = pieces.filter("ids is not null")
     n, tokens = rests.agg(F.count("*"), F.sum("length")).first()
     # One row per vocabulary entry at most.
-    counts = (rests.select("ids").mapInPandas(_frequencies(dtype), "token long, docs long")
+    counts = (rests.select("ids").mapInPandas(_frequencies(dtype, word_tokenizer(path).vocabulary), "token long, docs long")
               .groupBy("token").agg(F.sum("docs").alias("docs")).toPandas())
     df = np.zeros(word_tokenizer(path).vocabulary, np.int64)
     df[counts["token"]] = counts["docs"]

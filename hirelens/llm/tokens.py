@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Entries a worker remembers of each kind before it starts afresh.
-_MEMORY = 500_000
+_MEMORY = 1_000_000
 # Marks that form no contraction and open no control token.
 _MARKS = "".join(set(string.punctuation) - set("'<_"))
 
@@ -33,10 +33,10 @@ class WordTokenizer(dict):
         self[""] = b""
 
     def encode(self, text: str | None) -> np.ndarray:
-        if len(self) > _MEMORY:
-            self.clear()
-            self[""] = b""
-            self._parts = {"": b""}
+        for memory in (self, self._parts):
+            if len(memory) > _MEMORY:
+                memory.clear()
+                memory[""] = b""
         return np.frombuffer(b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))), self.dtype)
 
     def __missing__(self, chunk: str) -> bytes:
