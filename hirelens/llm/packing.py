@@ -71,18 +71,20 @@ class Bm25Index:
     """Inverted index over token arrays: postings sorted by token, with ready BM25 weights."""
 
     def __init__(self, texts: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        tokens, docs, weights = [], [], []
-        for i, ids in enumerate(texts):
-            token, tf = np.unique(ids, return_counts=True)
-            tokens.append(token)
-            docs.append(np.full(len(token), i))
-            norm = K1 * (1 - B + B * len(ids) / mean_length)
-            weights.append(idf[token] * tf * (K1 + 1) / (tf + norm))
-        token = np.concatenate(tokens).astype(np.int64)
-        order = np.argsort(token, kind="stable")
+        lengths = np.array([len(ids) for ids in texts])
         self.size = len(texts)
-        self._docs, self._weights = np.concatenate(docs)[order], np.concatenate(weights)[order]
-        self._first = np.searchsorted(token[order], np.arange(len(idf) + 1))
+        pairs = np.concatenate(texts).astype(np.int64) * self.size + np.repeat(np.arange(self.size), lengths)
+        pairs, tf = np.unique(pairs, return_counts=True)
+        token, self._docs = np.divmod(pairs, self.size)
+        norm = K1 * (1 - B + B * lengths / mean_length)
+        self._weights = idf[token] * tf * (K1 + 1) / (tf + norm[self._docs])
+        self._first = np.searchsorted(token, np.arange(len(idf) + 1))
+
+    def keep(self, texts: np.ndarray) -> None:
+        """Forget the postings of every text that the mask ``texts`` leaves out."""
+        kept = texts[self._docs]
+        self._first = np.concatenate([[0], np.cumsum(kept)])[self._first]
+        self._docs, self._weights = self._docs[kept], self._weights[kept]
 
     def scores(self, ids: np.ndarray) -> np.ndarray:
         """The BM25 score of every text for the distinct tokens of ``ids``."""
@@ -95,6 +97,7 @@ def fill_windows(texts: list[np.ndarray], index: Bm25Index, window: int) -> list
     """Sequences of (text, start, length) that use every token once."""
     begin = [0] * len(texts)
     unused = np.ones(len(texts), dtype=bool)
+    indexed = len(texts)
     sequences, seed, first = [], None, 0
     while True:
         if seed is None:
@@ -106,9 +109,13 @@ def fill_windows(texts: list[np.ndarray], index: Bm25Index, window: int) -> list
         unused[seed] = False
         parts, room, cut = [(seed, begin[seed], len(texts[seed]) - begin[seed])], window, None
         room -= parts[0][2]
-        if room and unused.any():
-            score = np.where(unused, index.scores(texts[seed][begin[seed]:]), -1.0)
-            for i in np.argsort(-score, kind="stable")[:int(unused.sum())].tolist():
+        left = np.flatnonzero(unused)
+        if room and len(left):
+            if len(left) < indexed / 2:
+                index.keep(unused)
+                indexed = len(left)
+            score = index.scores(texts[seed][begin[seed]:])[left]
+            for i in left[np.argsort(-score, kind="stable")].tolist():
                 if not room:
                     break
                 take = min(room, len(texts[i]))
