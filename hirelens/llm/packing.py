@@ -1,30 +1,43 @@
 """Packing of documents into training sequences, each filled with lexically related text.
 
 Every document becomes token ids with an end mark. Full windows of a long document are
-sequences of their own; its rest is packed with others. Rests are dealt by hash to shards
-of about ``SHARD_DOCS`` documents. A shard holds a BM25 inverted index over its rests, with
-document frequencies counted over the whole corpus. A seed document asks the index for its
-nearest unused neighbours and takes them in order until its window is full. The neighbour
-that crosses the end is cut, and what is left of it seeds the next window, so only the
-last window of a shard can have room left.
+sequences of their own; its rest is packed with others. A seed asks for its nearest unused
+neighbours by BM25 among the rests of the whole corpus and takes them in order until its
+window is full. The neighbour that crosses the end is cut, and what is left of it is packed
+later, so only the last window can have room left.
+
+Seeds are searched for in blocks: every task scores a block against its share of the rests,
+and the best of all tasks are merged. A seed whose listed neighbours went to earlier seeds
+waits for the next block, so it never settles for less than the nearest unused text. The
+work grows with the square of the number of rests. The driver and each worker hold a few
+dozen bytes per rest.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.tokens import word_tokenizer
 from hirelens.session import fresh_folder
 
-SHARD_DOCS = 2000
 K1, B = 1.2, 0.75
+# Seeds of one block, and neighbours listed for all of them together.
+BLOCK = 8192
+LISTED = 1 << 19
+# Texts of one index, tokens whose weights it keeps as a matrix, and seeds scored at once.
+INDEX_TEXTS = 8192
+COMMON = 1024
+CHUNK = 256
+# Weights are multiples of 1 / STEPS, so that their float32 sums are exact in any order.
+STEPS = 128
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _PACKED = _PIECE + ", sequence_id long, offset long"
@@ -68,84 +81,142 @@ def _frequencies(dtype: np.dtype, vocabulary: int):
 
 
 class Bm25Index:
-    """Inverted index over token arrays: postings sorted by token, with ready BM25 weights."""
+    """BM25 weights of texts: a matrix for the tokens in ``common``, postings for all others."""
 
-    def __init__(self, texts: list[np.ndarray], idf: np.ndarray, mean_length: float):
+    def __init__(self, texts: list[np.ndarray], idf: np.ndarray, mean_length: float, common: np.ndarray):
         lengths = np.array([len(ids) for ids in texts])
-        self.size = len(texts)
-        pairs = np.concatenate(texts).astype(np.int64) * self.size + np.repeat(np.arange(self.size), lengths)
-        pairs, tf = np.unique(pairs, return_counts=True)
-        token, self._docs = np.divmod(pairs, self.size)
+        self.size, self._column = len(texts), np.full(len(idf), -1)
+        self._column[common] = np.arange(len(common))
         norm = K1 * (1 - B + B * lengths / mean_length)
-        self._weights = idf[token] * tf * (K1 + 1) / (tf + norm[self._docs])
+        token, owner = np.concatenate(texts), np.repeat(np.arange(self.size), lengths)
+        column = self._column[token]
+        held = column >= 0
+        tf = np.bincount(owner[held] * len(common) + column[held], minlength=self.size * len(common))
+        tf = tf.reshape(self.size, -1).astype(np.float32)
+        self._matrix = self._weigh(idf[common].astype(np.float32), tf, norm[:, None].astype(np.float32)).T
+        pairs, tf = np.unique(token[~held].astype(np.int64) * self.size + owner[~held], return_counts=True)
+        token, self._texts = np.divmod(pairs, self.size)
+        self._weights = self._weigh(idf[token], tf, norm[self._texts])
         self._first = np.searchsorted(token, np.arange(len(idf) + 1))
 
-    def keep(self, texts: np.ndarray) -> None:
-        """Forget the postings of every text that the mask ``texts`` leaves out."""
-        kept = texts[self._docs]
-        self._first = np.concatenate([[0], np.cumsum(kept)])[self._first]
-        self._docs, self._weights = self._docs[kept], self._weights[kept]
-
-    def scores(self, ids: np.ndarray) -> np.ndarray:
-        """The BM25 score of every text for the distinct tokens of ``ids``."""
-        spans = [slice(self._first[t], self._first[t + 1]) for t in np.unique(ids).tolist()]
-        return np.bincount(np.concatenate([self._docs[s] for s in spans]),
-                           np.concatenate([self._weights[s] for s in spans]), self.size)
-
-
-def fill_windows(texts: list[np.ndarray], index: Bm25Index, window: int) -> list[list[tuple[int, int, int]]]:
-    """Sequences of (text, start, length) that use every token once."""
-    begin = [0] * len(texts)
-    unused = np.ones(len(texts), dtype=bool)
-    indexed = len(texts)
-    sequences, seed, first = [], None, 0
-    while True:
-        if seed is None:
-            while first < len(texts) and not unused[first]:
-                first += 1
-            if first == len(texts):
-                return sequences
-            seed = first
-        unused[seed] = False
-        parts, room, cut = [(seed, begin[seed], len(texts[seed]) - begin[seed])], window, None
-        room -= parts[0][2]
-        left = np.flatnonzero(unused)
-        if room and len(left):
-            if len(left) < indexed / 2:
-                index.keep(unused)
-                indexed = len(left)
-            score = index.scores(texts[seed][begin[seed]:])[left]
-            for i in left[np.argsort(-score, kind="stable")].tolist():
-                if not room:
-                    break
-                take = min(room, len(texts[i]))
-                parts.append((i, 0, take))
-                unused[i] = False
-                room -= take
-                if take < len(texts[i]):
-                    begin[i], cut = take, i
-        sequences.append(parts)
-        seed = cut
-
-
-def _pack(idf: np.ndarray, mean_length: float, window: int, dtype: np.dtype):
+    @staticmethod
+    def _weigh(idf: np.ndarray, tf: np.ndarray, norm: np.ndarray) -> np.ndarray:
+        return np.rint(idf * tf * (K1 + 1) / (tf + norm) * STEPS) / STEPS
+
+    def scores(self, seeds: list[np.ndarray]) -> np.ndarray:
+        """A row per seed, given as distinct tokens, with the score of every text."""
+        asked = np.zeros((len(seeds), len(self._matrix)), np.float32)
+        columns = [self._column[tokens] for tokens in seeds]
+        for row, column in zip(asked, columns, strict=True):
+            row[column[column >= 0]] = 1
+        scores = asked @ self._matrix
+        for row, tokens, column in zip(scores, seeds, columns, strict=True):
+            rare = tokens[column < 0].astype(np.int64)
+            end = self._first[rare + 1]
+            n = end - self._first[rare]
+            at = np.repeat(end - np.cumsum(n), n) + np.arange(n.sum())
+            row += np.bincount(self._texts[at], self._weights[at], self.size)
+        return scores
+
+
+def _nearest(texts: np.ndarray, scores: np.ndarray, seed: int, k: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best texts in order. Of equal ones, those that follow the seed come first,
+    so that seeds among many copies ask for different ones."""
+    if len(texts) > k:
+        good = scores >= np.partition(scores, -k)[-k]
+        texts, scores = texts[good], scores[good]
+    order = np.lexsort(((texts - seed) % total, -scores))[:k]
+    return texts[order], scores[order]
+
+
+def _search(numbers: np.ndarray, places: np.ndarray, seeds: np.ndarray, asked: list[np.ndarray], k: int, total: int,
+            idf: np.ndarray, mean_length: float, common: np.ndarray, dtype: np.dtype):
+    """Per chunk of seeds the nearest of a task's rests; ``numbers`` is sorted and names the unused ones."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        near = np.zeros((len(seeds), k), np.int64)
+        best = np.full((len(seeds), k), -1, np.float32)
+        for batch in batches:
+            at = np.minimum(np.searchsorted(numbers, batch["number"]), len(numbers) - 1)
+            unused = np.flatnonzero(numbers[at] == batch["number"])
+            for first in range(0, len(unused), INDEX_TEXTS):
+                rows = unused[first:first + INDEX_TEXTS]
+                place = places[at[rows]]
+                index = Bm25Index([np.frombuffer(ids, dtype) for ids in batch["ids"].iloc[rows]], idf, mean_length, common)
+                for chunk in range(0, len(seeds), CHUNK):
+                    for i, row in enumerate(index.scores(asked[chunk:chunk + CHUNK]), chunk):
+                        good = np.flatnonzero(row >= best[i, -1])
+                        if len(good):
+                            near[i], best[i] = _nearest(np.append(near[i], place[good]), np.append(best[i], row[good]),
+                                                        seeds[i], k, total)
+        chunks = range(0, len(seeds), CHUNK)
+        yield pd.DataFrame({"chunk": list(chunks), "near": [near[c:c + CHUNK].astype("<i4").tobytes() for c in chunks],
+                            "best": [best[c:c + CHUNK].tobytes() for c in chunks]})
+
+    return run
+
+
+def _merge(seeds: np.ndarray, k: int, total: int):
+    """The nearest of all tasks for one chunk of seeds."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "start", "ids_crc32"], kind="stable")
-        shard = int(group["shard"].iloc[0]) << 32
-        rest = group["ids"].notna().to_numpy()
-        full, tails = group[~rest], group[rest]
-        texts = [np.frombuffer(ids, dtype) for ids in tails["ids"]]
-        rows = [(*r, shard + i, 0) for i, r in enumerate(full[_NAMES].itertuples(index=False))]
-        if texts:
-            doc, start, total = (tails[c].tolist() for c in ("doc_id", "start", "doc_tokens"))
-            sequences = fill_windows(texts, Bm25Index(texts, idf, mean_length), window)
-            for number, parts in enumerate(sequences, shard + len(full)):
-                offset = 0
-                for i, at, length in parts:
-                    rows.append((doc[i], start[i] + at, length, _crc(texts[i][at:at + length]), total[i], number, offset))
-                    offset += length
-        out = pd.DataFrame(rows, columns=[*_NAMES, "sequence_id", "offset"])
-        return out.astype({"doc_id": "Int64"})
+        chunk = int(group["chunk"].iloc[0])
+        near = np.hstack([np.frombuffer(b, "<i4").reshape(-1, k) for b in group["near"]]).astype(np.int64)
+        best = np.hstack([np.frombuffer(b, np.float32).reshape(-1, k) for b in group["best"]])
+        merged = [_nearest(n, b, seed, k, total)[0] for n, b, seed in zip(near, best, seeds[chunk:], strict=False)]
+        return pd.DataFrame({"chunk": [chunk], "near": [np.array(merged, "<i4").tobytes()]})
+
+    return run
+
+
+def fill_windows(lengths: np.ndarray, search: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
+                 window: int) -> list[tuple[int, int, int, int, int]]:
+    """(text, start, length, sequence, offset) rows that use every token once.
+
+    ``search(unused, seeds, k)`` lists the ``k`` nearest unused texts of each seed. Every
+    text is shorter than a window.
+    """
+    left, begin = lengths.copy(), np.zeros_like(lengths)
+    rows, sequence, block = [], 0, BLOCK
+    while len(unused := np.flatnonzero(left)):
+        seeds = unused[np.argsort(begin[unused] == 0, kind="stable")][:block]
+        k = min(len(unused), max(LISTED, window) // len(seeds))
+        asked = filled = 0
+        for seed, near in zip(seeds.tolist(), search(unused, seeds, k), strict=True):
+            if not left[seed]:
+                continue
+            asked += 1
+            near = near[(left[near] > 0) & (near != seed)]
+            ends = left[seed] + np.cumsum(left[near])
+            if k < len(unused) and (not len(ends) or ends[-1] < window):
+                continue
+            filled += 1
+            offset = 0
+            for text in [seed, *near[:np.searchsorted(ends, window) + 1].tolist()]:
+                take = min(window - offset, int(left[text]))
+                rows.append((text, int(begin[text]), take, sequence, offset))
+                begin[text] += take
+                left[text] -= take
+                offset += take
+            sequence += 1
+        # Seeds that want the same texts need longer lists, hence smaller blocks.
+        block = min(BLOCK, block * 8) if 4 * filled >= asked else max(1, len(seeds) // 8)
+    return rows
+
+
+def _place(numbers: np.ndarray, parts: np.ndarray, sequences: int, dtype: np.dtype):
+    """Pieces with their sequence; ``parts`` is sorted by piece, whose number stands in ``numbers``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first, end = (np.searchsorted(numbers, batch["number"], side).tolist() for side in ("left", "right"))
+            rows = []
+            for piece, a, b in zip(batch.itertuples(index=False), first, end, strict=True):
+                if a == b:
+                    rows.append((*piece[:5], sequences + piece.number, 0))
+                for start, length, sequence, offset in parts[a:b].tolist():
+                    crc = piece.ids_crc32 if length == piece.length else _crc(
+                        np.frombuffer(piece.ids, dtype)[start:start + length])
+                    rows.append((piece.doc_id, piece.start + start, length, crc, piece.doc_tokens, sequence, offset))
+            out = pd.DataFrame(rows, columns=[*_NAMES, "sequence_id", "offset"])
+            yield out.astype({"doc_id": "Int64"})
 
     return run
 
@@ -168,16 +239,37 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 4096, end_
     folder = fresh_folder(spark, "tokens")
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
      .mapInPandas(_tokenize(path, window, end_id), _PIECE + ", ids binary")
+     .withColumn("number", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(folder))
-    pieces = spark.read.schema(_PIECE + ", ids binary").parquet(folder)
+    pieces = spark.read.schema(_PIECE + ", ids binary, number long").parquet(folder)
     rests = pieces.filter("ids is not null")
-    n, tokens = rests.agg(F.count("*"), F.sum("length")).first()
     # One row per vocabulary entry at most.
     counts = (rests.select("ids").mapInPandas(_frequencies(dtype, word_tokenizer(path).vocabulary), "token long, docs long")
               .groupBy("token").agg(F.sum("docs").alias("docs")).toPandas())
     df = np.zeros(word_tokenizer(path).vocabulary, np.int64)
     df[counts["token"]] = counts["docs"]
-    idf = np.log1p((n - df + 0.5) / (df + 0.5))
-    shard = F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(1 + pieces.count() // SHARD_DOCS))
-    return (pieces.withColumn("shard", shard).groupBy("shard")
-            .applyInPandas(_pack(idf, (tokens or 1) / max(n, 1), window, dtype), _PACKED))
+    known = rests.select("number", "length", F.xxhash64("doc_id", "start", "ids_crc32").alias("key")).toArrow()
+    number, length, key = (known[c].to_numpy() for c in ("number", "length", "key"))
+    # An order that does not depend on how the documents were partitioned.
+    order = np.lexsort((number, key))
+    number, length = number[order], length[order]
+    idf = np.log1p((len(number) - df + 0.5) / (df + 0.5))
+    common = np.argsort(-df, kind="stable")[:COMMON]
+
+    def search(unused: np.ndarray, seeds: np.ndarray, k: int) -> np.ndarray:
+        wanted = F.broadcast(spark.createDataFrame(pa.table({"number": number[seeds]})))
+        texts = rests.select("number", "ids").join(wanted, "number").toArrow()
+        tokens = {n: np.unique(np.frombuffer(ids, dtype))
+                  for n, ids in zip(texts["number"].to_pylist(), texts["ids"].to_pylist(), strict=True)}
+        places = unused[np.argsort(number[unused])]
+        run = _search(number[places], places, seeds, [tokens[n] for n in number[seeds].tolist()], k, len(number),
+                      idf, length.mean(), common, dtype)
+        found = (rests.select("number", "ids").mapInPandas(run, "chunk long, near binary, best binary")
+                 .groupBy("chunk").applyInPandas(_merge(seeds, k, len(number)), "chunk long, near binary").collect())
+        return np.vstack([np.frombuffer(r.near, "<i4").reshape(-1, k) for r in sorted(found, key=lambda r: r.chunk)])
+
+    parts = np.array(fill_windows(length, search, window), np.int64).reshape(-1, 5)
+    sequences = int(parts[:, 3].max(initial=-1)) + 1
+    owner = number[parts[:, 0]]
+    order = np.argsort(owner, kind="stable")
+    return pieces.mapInPandas(_place(owner[order], parts[order, 1:], sequences, dtype), _PACKED)

@@ -258,6 +258,15 @@ def test_packing_places_every_token_once(docs, rows, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_packing_finds_neighbours_in_the_whole_corpus(spark):
+    # Made-up texts: pairs of copies, far apart in a table of several thousand rows.
+    texts = [(i, " ".join("".join(random.Random(i % 3000 * 8 + j).choices("abcdefghij", k=6)) for j in range(8)))
+             for i in range(6000)]
+    packed = packing.pack(spark.createDataFrame(texts, "doc_id long, text string"), window=512).toPandas()
+    together = packed.assign(pair=packed.doc_id % 3000).groupby(["sequence_id", "pair"]).doc_id.nunique()
+    assert (together == 2).sum() > 0.9 * 3000
+
+
 def test_word_encoding_equals_the_tokenizer():
     from hirelens.llm.tokens import word_tokenizer
 
