@@ -4,11 +4,14 @@ Templates are license names and the opening sentences of license notices. All tw
 shingles of a document are joined with the shingles of the templates. A match votes for a
 diagonal, the document position at which the template would begin. Votes are added up per
 diagonal, neighbouring diagonals of one template merge, so that a few words more or less do
-not split a notice, and every merged span is verified against the template's length.
+not split a notice, and every merged span is verified: only template positions that follow
+each other in the document in the template's order count, each of them once.
 """
 
 from __future__ import annotations
 
+from collections import deque
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +65,24 @@ def templates(spark) -> DataFrame:
     return table.select("template", "label", "exact", "size", F.posexplode(pair_hashes(F.col("words"))["pairs"]).alias("at", "hash"))
 
 
+def longest_chain(span: list[tuple[int, int]]) -> tuple[int, int]:
+    """The most matches of a merged span that follow the template's order, and the first one's place.
+
+    ``span`` holds (diagonal, positions) with the template positions as bits.
+    """
+    # Of matches at one place the later template position comes first, so that they never chain.
+    matches = sorted((diagonal + at, -at) for diagonal, bits in span for at in range(bits.bit_length()) if bits >> at & 1)
+    best, near = (0, 0), deque()
+    for pos, back in matches:
+        while near and pos - near[0][0] > 64 + DRIFT:
+            near.popleft()
+        votes, first = max(((n, begin) for p, at, n, begin in near
+                            if at < -back and abs(p - at - pos - back) <= DRIFT), default=(0, pos))
+        near.append((pos, -back, votes + 1, first))
+        best = max(best, (votes + 1, first), key=lambda b: b[0])
+    return best
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One row per input document: doc_id, n_words and ``found``, its verified spans.
 
@@ -75,18 +96,22 @@ def scan(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), pair_hashes(words("text")).alias("w"))
     votes = (rows.select(*key, F.posexplode("w.pairs").alias("pos", "hash"))
              .join(F.broadcast(templates(docs.sparkSession)), "hash")
-             .withColumn("diagonal", F.col("pos") - F.col("at")).distinct()
+             .withColumn("diagonal", F.col("pos") - F.col("at"))
              .groupBy(*key, "template", "label", "exact", "size", "diagonal")
-             .agg(F.count("*").alias("votes"), F.min("pos").alias("first")))
-    names = votes.filter("exact and votes = size").select(*key, "label", "exact", "first", F.lit(1.0).alias("share"))
+             # The template positions found, as bits; no template has more than 63.
+             .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("held")))
+    names = (votes.filter("exact and bit_count(held) = size")
+             .select(*key, "label", "exact", F.col("diagonal").alias("first"), F.lit(1.0).alias("share")))
 
     order = Window.partitionBy(*key, "template").orderBy("diagonal")
     gap = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True))
     notices = (votes.filter("not exact").withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(order))
                .groupBy(*key, "template", "label", "exact", "size", "run")
-               .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
-               .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("size")))
-               .filter(F.col("share") >= NOTICE_SHARE).select(*key, "label", "exact", "first", "share"))
+               .agg(F.bit_or("held").alias("held"), F.collect_list(F.struct("diagonal", "held")).alias("span"))
+               .filter(F.bit_count("held") / F.col("size") >= NOTICE_SHARE)
+               .withColumn("chain", F.udf(longest_chain, "votes int, first int")("span")).withColumn("share", F.col("chain.votes") / F.col("size"))
+               .filter(F.col("share") >= NOTICE_SHARE)
+               .select(*key, "label", "exact", F.col("chain.first").alias("first"), "share"))
     spans = (names.unionByName(notices).groupBy(*key)
              .agg(F.array_sort(F.collect_list(F.struct("first", "label", "exact", "share"))).alias("found")))
     sizes = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(words("text")).cast("long").alias("n_words"))

@@ -239,6 +239,14 @@ def test_license_names_and_notices(spark, docs, empty):
     assert licenses.scan(docs).count() == docs.count() and licenses.scan(empty).count() == 0
 
 
+def test_license_notice_counts_each_template_position_once(spark):
+    # Made-up texts: a repeated beginning, and a notice with two words put in.
+    texts = [(1, "licensed under a licensed under a licensed under a"),
+             (2, "x this work is licensed under a free and creative commons attribution")]
+    found = {r.doc_id: r.found for r in licenses.scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found[1] == [] and [(s.label, s.first, s.share) for s in found[2]] == [("cc-by", 1, 7 / 8)]
+
+
 def test_packing_places_every_token_once(docs, rows, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     packed = packing.pack(docs, window=256).toPandas()
