@@ -4,7 +4,8 @@ Labels exist for documents only, yet a document is toxic because some sentence i
 Each sentence gets a probability from the words it holds, and a document's score is the
 noisy-or of its sentences: the chance that at least one is toxic. The weights are trained
 through that formula from document labels alone, so the sentence scores come out of the
-training and show where the offence stands.
+training and show where the offence stands. A sentence without any known feature scores
+zero, so that harmless text stays harmless at any length.
 
 Features are words and word beginnings, which carry over to inflected forms. They are
 picked by a likelihood-ratio test on a bounded sample of labelled documents; scoring
@@ -156,7 +157,8 @@ def scorer(model: ToxicityModel):
             if words:
                 held = {f for w in words for f in known[w]}
                 logit = model.bias + math.fsum(model.weights[f] for f in held)
-                p = 1 / (1 + math.exp(-min(30.0, max(-30.0, logit))))
+                # A model without features has nothing but its bias to go by.
+                p = 1 / (1 + math.exp(-min(30.0, max(-30.0, logit)))) if held or not model.weights else 0.0
                 clear += math.log1p(-p)
                 if p > worst[0]:
                     worst = (p, sentence.start(), len(sentence[0]))

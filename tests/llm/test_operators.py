@@ -247,6 +247,14 @@ def test_license_notice_counts_each_template_position_once(spark):
     assert found[1] == [] and [(s.label, s.first, s.share) for s in found[2]] == [("cc-by", 1, 7 / 8)]
 
 
+def test_harmless_text_is_not_toxic_at_any_length(spark):
+    model = toxicity.ToxicityModel({"vile": 12.0}, -6.0)
+    # Made-up texts.
+    texts = [(1, "A calm day. " * 5000), (2, "A calm day. " * 5000 + "A vile day.")]
+    score = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert score[1] == 0 and score[2] > 0.9
+
+
 def test_packing_places_every_token_once(docs, rows, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     packed = packing.pack(docs, window=256).toPandas()
