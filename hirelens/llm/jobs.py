@@ -15,7 +15,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and its group of near copies: 4-word shingles, at most 4 differing bits."""
-    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, radius=4)
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, radius=4).drop("group")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

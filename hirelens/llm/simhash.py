@@ -134,10 +134,10 @@ def near_links(fps: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """One row per input row: doc_id, fingerprint (16 hex digits) and component_id.
+    """One row per input row: doc_id, fingerprint (16 hex digits), component_id and group.
 
     ``component_id`` is the smallest document id that links lead to, the document itself
-    included. Null and empty texts have fingerprint zero and link like any other. A row
+    included; ``group`` tells groups apart even if they share that id. Null and empty texts have fingerprint zero and link like any other. A row
     without an id is searched too but never names a component, unless none of its group has
     an id: then component_id is null. Repeated rows are returned as often as they occur, and
     other columns of ``docs`` are ignored.
@@ -148,21 +148,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id
     roots = star_edges(near_links(nodes.select("fp"), radius)).select(F.col("id").alias("fp"), "component")
     grouped = nodes.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = grouped.join(names, "component").select("fp", "component_id")
-    return marked.join(named, "fp").select("doc_id", hex_digits("fp").alias("fingerprint"), "component_id")
+    named = grouped.join(names, "component").select("fp", "component_id", F.col("component").alias("group"))
+    return marked.join(named, "fp").select("doc_id", hex_digits("fp").alias("fingerprint"), "component_id", "group")
 
 
 def hex_digits(name: str) -> Column:
     return F.lower(F.lpad(F.hex(name), 16, "0"))
 
 
-def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id names their group in ``groups``, one row for each such id.
+def keep_representatives(docs: DataFrame, groups: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """The rows of ``docs`` whose doc_id names their group in ``groups``, one row for each group.
 
+    ``groups`` comes from ``near_duplicates`` with the same ``shingle_words``. Rows that share
+    an id are told apart by their fingerprints, so different texts under one id both stay.
     Rows without an id stay: nothing tells which group they belong to.
     """
-    kept = groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_copies"))
-    once = docs.join(kept.filter("_copies = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(kept.filter("_copies > 1").select("doc_id"), "doc_id", "left_semi")
-    return (once.unionByName(repeated.dropDuplicates(["doc_id"]))
-            .unionByName(docs.filter(F.col("doc_id").isNull())).select(*docs.columns))
+    @F.pandas_udf("string")
+    def digits(texts: pd.Series) -> pd.Series:
+        return pd.Series([f"{fingerprint(t, shingle_words):016x}" for t in texts], dtype=object)
+
+    names = F.max((F.col("doc_id") == F.col("component_id")).cast("int")).alias("_names")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("_copies"), names).filter("_names = 1")
+    kept = (groups.filter("doc_id = component_id").groupBy("doc_id", "group")
+            .agg(F.min("fingerprint").alias("_fingerprint")).select("doc_id", "_fingerprint"))
+    once = docs.join(ids.filter("_copies = 1").select("doc_id"), "doc_id", "left_semi")
+    repeated = (docs.join(ids.filter("_copies > 1").select("doc_id"), "doc_id", "left_semi")
+                .withColumn("_fingerprint", digits("text")).join(kept, ["doc_id", "_fingerprint"], "left_semi")
+                .dropDuplicates(["doc_id", "_fingerprint"]))
+    return (once.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+            .unionByName(docs.filter(F.col("doc_id").isNull())))

@@ -239,6 +239,14 @@ def test_license_names_and_notices(spark, docs, empty):
     assert licenses.scan(docs).count() == docs.count() and licenses.scan(empty).count() == 0
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    # Made-up rows: id 1 stands for two texts, one of them twice, and 2 copies the other.
+    a, b = prose(61, 80), prose(62, 80)
+    docs = spark.createDataFrame([(1, a), (1, a), (1, b), (2, b)], "doc_id long, text string")
+    kept = simhash.keep_representatives(docs, simhash.near_duplicates(docs)).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, a), (1, b)])
+
+
 def test_license_notice_counts_each_template_position_once(spark):
     # Made-up texts: a repeated beginning, and a notice with two words put in.
     texts = [(1, "licensed under a licensed under a licensed under a"),
