@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, licenses, mtree, packing, quality, sharding, simhash, substrings, toxicity
+from hirelens.llm import (decontaminate, lexical, licenses, mtree, packing, quality, repetition, sharding, simhash,
+                          substrings, toxicity)
 from hirelens.llm.linear import held_out
 
 
@@ -82,3 +83,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "length": F.log2(F.octet_length("text") + 1) / 40, "source": spread("source"), "language": spread("lang")}, shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document repeats itself, and whether it is worth keeping by that."""
+    return repetition.judge(_table(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return lexical.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
