@@ -1,27 +1,26 @@
 """Packing of documents into training sequences, each filled with lexically related text.
 
 Every document becomes token ids with an end mark. Full windows of a long document are
-sequences of their own; its rest is packed with others. A seed asks for its nearest unused
-neighbours by BM25 among the rests of the whole corpus and takes them in order until its
-window is full. The neighbour that crosses the end is cut, and what is left of it is packed
-later, so only the last window can have room left.
-
-Seeds are searched for in blocks: every task scores a block against its share of the rests,
-and the best of all tasks are merged. A seed whose listed neighbours went to earlier seeds
-waits for the next block, so it never settles for less than the nearest unused text. The
-work grows with the square of the number of rests. The driver and each worker hold a few
-dozen bytes per rest.
+sequences of their own; its rest is packed with others. The rests are sorted by a few of their
+rare tokens, each chosen by weighted min-hashing, so that texts with common words and above all copies
+become neighbours wherever they stood in the corpus. A task walks through its part of that order with
+a pool of texts in an inverted BM25 index. A seed takes its nearest unused neighbours of the pool until
+its window is full; the last one is cut, and what is left of it stays in the pool.
+
+The index moves along with the order, so work and memory grow with the text alone and the driver
+holds nothing per document. What a task can't fill a window with, less than one window, goes to the
+next round, which has fewer tasks. Only the very last window can have room left.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +28,22 @@ from hirelens.llm.tokens import word_tokenizer
 from hirelens.session import fresh_folder
 
 K1, B = 1.2, 0.75
-# Seeds of one block, and neighbours listed for all of them together.
-BLOCK = 8192
-LISTED = 1 << 19
-# Texts of one index, tokens whose weights it keeps as a matrix, and seeds scored at once.
-INDEX_TEXTS = 8192
-COMMON = 1024
-CHUNK = 256
+# Texts of a pool, which is refilled when half of them are used, and seeds scored at once.
+POOL = 4096
+CHUNK = 64
+# Tokens whose weights an index keeps as a matrix.
+COMMON = 512
 # Weights are multiples of 1 / STEPS, so that their float32 sums are exact in any order.
 STEPS = 128
+# Tokens by which texts are sorted.
+KEYS = 3
+# Tokens of a task in the first round, most tasks of a round, and tasks whose leftovers one of the next round takes.
+TASK_TOKENS = 1 << 22
+MOST_TASKS = 1 << 16
+GATHER = 64
 
-_PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-_PACKED = _PIECE + ", sequence_id long, offset long"
+_NAMES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+_PIECE = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -59,8 +62,7 @@ def _tokenize(path: str, window: int, end_id: int):
                     piece = ids[start:start + window]
                     whole = len(piece) == window
                     rows.append((doc_id, start, len(piece), _crc(piece), len(ids), None if whole else piece.tobytes()))
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[*_NAMES, "ids"])
 
     return run
 
@@ -80,6 +82,21 @@ def _frequencies(dtype: np.dtype, vocabulary: int):
     return run
 
 
+def sort_keys(texts: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """A row of ``KEYS`` tokens per text. Two texts share a key with about their weighted Jaccard similarity."""
+    order = np.random.default_rng(0).exponential(size=(KEYS, len(idf))) / np.maximum(idf, 1e-9)
+    return np.array([[ids[first] for first in order[:, ids].argmin(1)] for ids in texts], np.int64).reshape(-1, KEYS)
+
+
+def _with_keys(idf: np.ndarray, dtype: np.dtype):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = sort_keys([np.frombuffer(ids, dtype) for ids in batch["ids"]], idf)
+            yield batch.assign(**{f"key{i}": keys[:, i] for i in range(KEYS)})
+
+    return run
+
+
 class Bm25Index:
     """BM25 weights of texts: a matrix for the tokens in ``common``, postings for all others."""
 
@@ -119,109 +136,78 @@ class Bm25Index:
         return scores
 
 
-def _nearest(texts: np.ndarray, scores: np.ndarray, seed: int, k: int, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best texts in order. Of equal ones, those that follow the seed come first,
-    so that seeds among many copies ask for different ones."""
-    if len(texts) > k:
-        good = scores >= np.partition(scores, -k)[-k]
-        texts, scores = texts[good], scores[good]
-    order = np.lexsort(((texts - seed) % total, -scores))[:k]
-    return texts[order], scores[order]
-
-
-def _search(numbers: np.ndarray, places: np.ndarray, seeds: np.ndarray, asked: list[np.ndarray], k: int, total: int,
-            idf: np.ndarray, mean_length: float, common: np.ndarray, dtype: np.dtype):
-    """Per chunk of seeds the nearest of a task's rests; ``numbers`` is sorted and names the unused ones."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near = np.zeros((len(seeds), k), np.int64)
-        best = np.full((len(seeds), k), -1, np.float32)
-        for batch in batches:
-            at = np.minimum(np.searchsorted(numbers, batch["number"]), len(numbers) - 1)
-            unused = np.flatnonzero(numbers[at] == batch["number"])
-            for first in range(0, len(unused), INDEX_TEXTS):
-                rows = unused[first:first + INDEX_TEXTS]
-                place = places[at[rows]]
-                index = Bm25Index([np.frombuffer(ids, dtype) for ids in batch["ids"].iloc[rows]], idf, mean_length, common)
-                for chunk in range(0, len(seeds), CHUNK):
-                    for i, row in enumerate(index.scores(asked[chunk:chunk + CHUNK]), chunk):
-                        good = np.flatnonzero(row >= best[i, -1])
-                        if len(good):
-                            near[i], best[i] = _nearest(np.append(near[i], place[good]), np.append(best[i], row[good]),
-                                                        seeds[i], k, total)
-        chunks = range(0, len(seeds), CHUNK)
-        yield pd.DataFrame({"chunk": list(chunks), "near": [near[c:c + CHUNK].astype("<i4").tobytes() for c in chunks],
-                            "best": [best[c:c + CHUNK].tobytes() for c in chunks]})
-
-    return run
+def fill_windows(texts: list[np.ndarray], idf: np.ndarray, mean_length: float, common: np.ndarray, window: int,
+                 keep: int = 0) -> Iterator[tuple[int, int, int, int, int]]:
+    """(text, start, length, seed, offset) of full windows, until ``keep`` texts or less than a window are left.
 
-
-def _merge(seeds: np.ndarray, k: int, total: int):
-    """The nearest of all tasks for one chunk of seeds."""
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        chunk = int(group["chunk"].iloc[0])
-        near = np.hstack([np.frombuffer(b, "<i4").reshape(-1, k) for b in group["near"]]).astype(np.int64)
-        best = np.hstack([np.frombuffer(b, np.float32).reshape(-1, k) for b in group["best"]])
-        merged = [_nearest(n, b, seed, k, total)[0] for n, b, seed in zip(near, best, seeds[chunk:], strict=False)]
-        return pd.DataFrame({"chunk": [chunk], "near": [np.array(merged, "<i4").tobytes()]})
-
-    return run
-
-
-def fill_windows(lengths: np.ndarray, search: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
-                 window: int) -> list[tuple[int, int, int, int, int]]:
-    """(text, start, length, sequence, offset) rows that use every token once.
-
-    ``search(unused, seeds, k)`` lists the ``k`` nearest unused texts of each seed. Every
-    text is shorter than a window.
+    Every text is shorter than a window, so a seed is used up by its own window.
     """
-    left, begin = lengths.copy(), np.zeros_like(lengths)
-    rows, sequence, block = [], 0, BLOCK
-    while len(unused := np.flatnonzero(left)):
-        seeds = unused[np.argsort(begin[unused] == 0, kind="stable")][:block]
-        k = min(len(unused), max(LISTED, window) // len(seeds))
-        asked = filled = 0
-        for seed, near in zip(seeds.tolist(), search(unused, seeds, k), strict=True):
-            if not left[seed]:
-                continue
-            asked += 1
-            near = near[(left[near] > 0) & (near != seed)]
-            ends = left[seed] + np.cumsum(left[near])
-            if k < len(unused) and (not len(ends) or ends[-1] < window):
+    left = np.array([len(ids) for ids in texts])
+    begin = np.zeros_like(left)
+    index = Bm25Index(texts, idf, mean_length, common)
+    while len(unused := np.flatnonzero(left)) > keep and left.sum() >= window:
+        # Seeds far apart in the sorted order rarely want the same neighbours.
+        seeds = unused[::-(-len(unused) // CHUNK)]
+        found = index.scores([np.unique(texts[s][begin[s]:]) for s in seeds])
+        for seed, size, scores in zip(seeds.tolist(), left[seeds].tolist(), found, strict=True):
+            # A seed that an earlier one used or cut is not what was searched for any more.
+            if left[seed] != size or left.sum() < window:
                 continue
-            filled += 1
+            scores[left == 0] = -1
+            scores[seed] = np.inf
+            n = 64
+            while True:
+                near = np.argpartition(-scores, n)[:n] if n < len(scores) else np.arange(len(scores))
+                near = near[left[near] > 0]
+                if n >= len(scores) or left[near].sum() >= window:
+                    break
+                n *= 8
             offset = 0
-            for text in [seed, *near[:np.searchsorted(ends, window) + 1].tolist()]:
+            for text in near[np.lexsort((near, -scores[near]))].tolist():
                 take = min(window - offset, int(left[text]))
-                rows.append((text, int(begin[text]), take, sequence, offset))
+                yield text, int(begin[text]), take, seed, offset
                 begin[text] += take
                 left[text] -= take
                 offset += take
-            sequence += 1
-        # Seeds that want the same texts need longer lists, hence smaller blocks.
-        block = min(BLOCK, block * 8) if 4 * filled >= asked else max(1, len(seeds) // 8)
-    return rows
+                if offset == window:
+                    break
 
 
-def _place(numbers: np.ndarray, parts: np.ndarray, sequences: int, dtype: np.dtype):
-    """Pieces with their sequence; ``parts`` is sorted by piece, whose number stands in ``numbers``."""
+def _fill(idf: np.ndarray, mean_length: float, common: np.ndarray, dtype: np.dtype, window: int, last: bool):
+    """Pieces with their sequence and offset. What is left at the end has none yet, unless this is the last round."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            first, end = (np.searchsorted(numbers, batch["number"], side).tolist() for side in ("left", "right"))
-            rows = []
-            for piece, a, b in zip(batch.itertuples(index=False), first, end, strict=True):
-                if a == b:
-                    rows.append((*piece[:5], sequences + piece.number, 0))
-                for start, length, sequence, offset in parts[a:b].tolist():
-                    crc = piece.ids_crc32 if length == piece.length else _crc(
-                        np.frombuffer(piece.ids, dtype)[start:start + length])
-                    rows.append((piece.doc_id, piece.start + start, length, crc, piece.doc_tokens, sequence, offset))
-            out = pd.DataFrame(rows, columns=[*_NAMES, "sequence_id", "offset"])
-            yield out.astype({"doc_id": "Int64"})
+        waiting: list[tuple] = []
 
-    return run
+        def fill(keep: int) -> pd.DataFrame:
+            texts = [np.frombuffer(row[-1], dtype) for row in waiting]
+            used = np.zeros(len(waiting), np.int64)
+            rows = []
+            for text, start, length, seed, offset in fill_windows(texts, idf, mean_length, common, window, keep):
+                doc_id, first, number, total, ids = waiting[text]
+                crc = _crc(texts[text][start:start + length])
+                rows.append((doc_id, first + start, length, crc, total, None, number, waiting[seed][2], offset))
+                used[text] = start + length
+            waiting[:] = [(doc_id, first + n, number, total, ids[n * dtype.itemsize:])
+                          for (doc_id, first, number, total, ids), n in zip(waiting, used.tolist(), strict=True)
+                          if n * dtype.itemsize < len(ids)]
+            return pd.DataFrame(rows, columns=[*_NAMES, "ids", "number", "sequence_id", "offset"])
 
+        for batch in batches:
+            for row in batch[["doc_id", "start", "number", "doc_tokens", "ids"]].itertuples(index=False, name=None):
+                waiting.append(row)
+                if len(waiting) >= POOL:
+                    yield fill(POOL // 2)
+        if waiting:
+            yield fill(0)
+            rows, offset = [], 0
+            for doc_id, start, number, total, ids in waiting:
+                piece = np.frombuffer(ids, dtype)
+                rows.append((doc_id, start, len(piece), _crc(piece), total, *(
+                    (None, number, waiting[0][2], offset) if last else (ids, number, None, None))))
+                offset += len(piece)
+            yield pd.DataFrame(rows, columns=[*_NAMES, "ids", "number", "sequence_id", "offset"])
 
-_NAMES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    return run
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 4096, end_id: int = 2,
@@ -234,42 +220,37 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 4096, end_
     of ``docs`` are ignored; an empty table gives no piece.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    dtype = word_tokenizer(path).dtype
+    vocabulary, dtype = word_tokenizer(path).vocabulary, word_tokenizer(path).dtype
     spark = docs.sparkSession
-    folder = fresh_folder(spark, "tokens")
-    (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    folder = fresh_folder(spark, "packing")
+    # Ids pass through Python as text, which keeps null ids and long numbers as they are.
+    (docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))
      .mapInPandas(_tokenize(path, window, end_id), _PIECE + ", ids binary")
      .withColumn("number", F.monotonically_increasing_id())
-     .write.option("compression", "zstd").parquet(folder))
-    pieces = spark.read.schema(_PIECE + ", ids binary, number long").parquet(folder)
+     .write.option("compression", "zstd").parquet(f"{folder}/tokens"))
+    pieces = spark.read.schema(_PIECE + ", ids binary, number long").parquet(f"{folder}/tokens")
     rests = pieces.filter("ids is not null")
     # One row per vocabulary entry at most.
-    counts = (rests.select("ids").mapInPandas(_frequencies(dtype, word_tokenizer(path).vocabulary), "token long, docs long")
+    counts = (rests.select("ids").mapInPandas(_frequencies(dtype, vocabulary), "token long, docs long")
               .groupBy("token").agg(F.sum("docs").alias("docs")).toPandas())
-    df = np.zeros(word_tokenizer(path).vocabulary, np.int64)
+    df = np.zeros(vocabulary, np.int64)
     df[counts["token"]] = counts["docs"]
-    known = rests.select("number", "length", F.xxhash64("doc_id", "start", "ids_crc32").alias("key")).toArrow()
-    number, length, key = (known[c].to_numpy() for c in ("number", "length", "key"))
-    # An order that does not depend on how the documents were partitioned.
-    order = np.lexsort((number, key))
-    number, length = number[order], length[order]
-    idf = np.log1p((len(number) - df + 0.5) / (df + 0.5))
+    n, tokens = rests.agg(F.count("length"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    idf = np.log1p((n - df + 0.5) / (df + 0.5))
     common = np.argsort(-df, kind="stable")[:COMMON]
 
-    def search(unused: np.ndarray, seeds: np.ndarray, k: int) -> np.ndarray:
-        wanted = F.broadcast(spark.createDataFrame(pa.table({"number": number[seeds]})))
-        texts = rests.select("number", "ids").join(wanted, "number").toArrow()
-        tokens = {n: np.unique(np.frombuffer(ids, dtype))
-                  for n, ids in zip(texts["number"].to_pylist(), texts["ids"].to_pylist(), strict=True)}
-        places = unused[np.argsort(number[unused])]
-        run = _search(number[places], places, seeds, [tokens[n] for n in number[seeds].tolist()], k, len(number),
-                      idf, length.mean(), common, dtype)
-        found = (rests.select("number", "ids").mapInPandas(run, "chunk long, near binary, best binary")
-                 .groupBy("chunk").applyInPandas(_merge(seeds, k, len(number)), "chunk long, near binary").collect())
-        return np.vstack([np.frombuffer(r.near, "<i4").reshape(-1, k) for r in sorted(found, key=lambda r: r.chunk)])
-
-    parts = np.array(fill_windows(length, search, window), np.int64).reshape(-1, 5)
-    sequences = int(parts[:, 3].max(initial=-1)) + 1
-    owner = number[parts[:, 0]]
-    order = np.argsort(owner, kind="stable")
-    return pieces.mapInPandas(_place(owner[order], parts[order, 1:], sequences, dtype), _PACKED)
+    packed = pieces.filter("ids is null").withColumn("sequence_id", F.col("number")).withColumn("offset", F.lit(0).cast("long"))
+    columns, order = f"{_PIECE}, ids binary, number long", [*(f"key{i}" for i in range(KEYS)), "number"]
+    tasks = min(max(1, tokens // TASK_TOKENS), MOST_TASKS)
+    for number in itertools.count():
+        keyed = rests.mapInPandas(_with_keys(idf, dtype), columns + "".join(f", key{i} long" for i in range(KEYS)))
+        fill = _fill(idf, tokens / max(n, 1), common, dtype, window, last=tasks == 1)
+        filled = (keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+                  .mapInPandas(fill, columns + ", sequence_id long, offset long"))
+        filled.write.option("compression", "zstd").parquet(f"{folder}/round-{number}")
+        filled = spark.read.schema(filled.schema).parquet(f"{folder}/round-{number}")
+        packed = packed.unionByName(filled.filter("sequence_id is not null"))
+        if tasks == 1:
+            return packed.select(F.col("doc_id").cast("long").alias("doc_id"), *_NAMES[1:], "sequence_id", "offset")
+        rests = filled.filter("sequence_id is null").select(*pieces.columns)
+        tasks = -(-tasks // GATHER)

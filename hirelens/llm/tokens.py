@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Entries a worker remembers of each kind before it starts afresh.
-_MEMORY = 1_000_000
+_MEMORY = 300_000
 # Marks that form no contraction and open no control token.
 _MARKS = "".join(set(string.punctuation) - set("'<_"))
 

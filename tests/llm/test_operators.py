@@ -291,6 +291,48 @@ def test_packing_finds_neighbours_in_the_whole_corpus(spark):
     assert (together == 2).sum() > 0.9 * 3000
 
 
+def test_packing_takes_the_nearest_unused_texts():
+    """Each window against scoring every text by BM25's definition."""
+    rng = np.random.default_rng(3)
+    texts = [rng.choice(300, rng.integers(5, 60), p=(w := 1 / np.arange(1, 301)) / w.sum()).astype("<u2") for _ in range(500)]
+    df = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=300)
+    idf = np.log1p((len(texts) - df + 0.5) / (df + 0.5))
+    mean = np.mean([len(t) for t in texts])
+    left = [len(t) for t in texts]
+    windows: dict[int, list] = {}
+    for text, start, length, seed, offset in packing.fill_windows(texts, idf, mean, np.argsort(-df)[:40], 256):
+        windows.setdefault(seed, []).append((text, start, length, offset))
+    for seed, parts in windows.items():
+        asked = np.unique(texts[seed][len(texts[seed]) - left[seed]:])
+
+        def score(t: np.ndarray) -> float:
+            tf = np.array([(t == a).sum() for a in asked])
+            return float((idf[asked] * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(t) / mean))).sum())
+
+        assert parts[0][0] == seed and sum(p[2] for p in parts) == 256
+        scores = [score(texts[p[0]]) for p in parts[1:]]
+        taken = {p[0] for p in parts}
+        missed = max((score(t) for i, t in enumerate(texts) if left[i] and i not in taken), default=0)
+        # Weights are rounded to 1/128 each.
+        assert all(a >= b - 0.5 for a, b in zip(scores, [*scores[1:], missed]))
+        for text, start, length, _ in parts:
+            assert start == len(texts[text]) - left[text]
+            left[text] -= length
+    assert sum(left) < 256
+
+
+def test_packing_in_rounds(spark, monkeypatch):
+    # Made-up texts with ids that no double can hold, dealt over many tasks.
+    monkeypatch.setattr(packing, "TASK_TOKENS", 2000)
+    monkeypatch.setattr(packing, "GATHER", 3)
+    texts = [((1 << 60) + i, prose(i, 10 + i % 50)) for i in range(400)] + [(None, "no id")]
+    packed = packing.pack(spark.createDataFrame(texts, "doc_id long, text string"), window=512).toPandas()
+    sums = packed.groupby("sequence_id").length.sum()
+    assert (sums < 512).sum() <= 1 and packed.groupby(["doc_id", "start"], dropna=False).size().max() == 1
+    whole = packed.groupby("doc_id", dropna=False).agg({"length": "sum", "doc_tokens": "first"})
+    assert len(whole) == 401 and (whole.length == whole.doc_tokens).all()
+
+
 def test_word_encoding_equals_the_tokenizer():
     from hirelens.llm.tokens import word_tokenizer
 
