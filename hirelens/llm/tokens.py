@@ -3,63 +3,70 @@
 from __future__ import annotations
 
 import string
-import struct
 import unicodedata
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Entries a worker remembers of each kind before it starts afresh.
-_MEMORY = 300_000
+# Stretches a worker remembers before it forgets those not met since the last time.
+_MEMORY = 400_000
 # Marks that form no contraction and open no control token.
 _MARKS = "".join(set(string.punctuation) - set("'<_"))
 
 
+class _Letters(dict):
+    """How the tokenizer spells letters beyond ASCII, one at a time."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__({code: code for code in range(128)})
+        self._split = tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelled = "".join(part for part, _ in self._split.pre_tokenize_str(chr(code)))
+        return spelled
+
+
 class WordTokenizer(dict):
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     The dictionary maps a stretch of text without spaces or line feeds to its ids as bytes.
-    Letters followed by plain punctuation are encoded as two parts, so a word costs one
-    encoding whatever stands behind it. Anything else is encoded as it is.
+    Letters followed by plain punctuation are put together from two stretches, so a word costs
+    one encoding whatever stands behind it. Anything else is encoded as it is.
     """
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
-        self._split, self._merges = self._tokenizer.pre_tokenizer, self._tokenizer.model
+        self._merges, self._letters = self._tokenizer.model, _Letters(self._tokenizer)
         self.vocabulary = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
-        self._parts: dict[str, bytes] = {"": b""}
-        self[""] = b""
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
-        for memory in (self, self._parts):
-            if len(memory) > _MEMORY:
-                memory.clear()
-                memory[""] = b""
+        if len(self) > _MEMORY:
+            self._older = dict(self)
+            self.clear()
+            self[""] = b""
         return np.frombuffer(b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))), self.dtype)
 
     def __missing__(self, chunk: str) -> bytes:
-        letters = chunk.rstrip(_MARKS)
-        lower = letters.lower()
-        plain = not letters or lower.isalpha() and (
-            letters.isascii() or "Σ" not in letters and unicodedata.is_normalized("NFC", letters))
-        if plain:
-            self[chunk] = ids = self._part(lower) + self._part(chunk[len(letters):])
-        else:
-            self[chunk] = ids = self._bytes(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
+        self[chunk] = ids = self._older.get(chunk) or self._encode(chunk)
         return ids
 
-    def _part(self, part: str) -> bytes:
-        """Ids of lower-case letters or of marks, which need no normalizing any more."""
-        ids = self._parts.get(part)
-        if ids is None:
-            pieces = [part] if part.isascii() else [p for p, _ in self._split.pre_tokenize_str(part)]
-            self._parts[part] = ids = self._bytes([t.id for p in pieces for t in self._merges.tokenize(p)])
-        return ids
+    def _encode(self, chunk: str) -> bytes:
+        letters = chunk.rstrip(_MARKS)
+        if not letters:
+            return self._bytes([t.id for t in self._merges.tokenize(chunk)])
+        lower = letters.lower()
+        if not lower.isalpha() or not letters.isascii() and ("Σ" in letters or not unicodedata.is_normalized("NFC", letters)):
+            return self._bytes(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
+        if lower != chunk:
+            return self[lower] + self[chunk[len(letters):]]
+        return self._bytes([t.id for t in self._merges.tokenize(chunk if chunk.isascii() else chunk.translate(self._letters))])
 
     def _bytes(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+        return array(self.dtype.char, ids).tobytes()
 
 
 _loaded: dict[str, WordTokenizer] = {}

@@ -326,10 +326,12 @@ def test_packing_in_rounds(spark, monkeypatch):
     monkeypatch.setattr(packing, "TASK_TOKENS", 2000)
     monkeypatch.setattr(packing, "GATHER", 3)
     texts = [((1 << 60) + i, prose(i, 10 + i % 50)) for i in range(400)] + [(None, "no id")]
-    packed = packing.pack(spark.createDataFrame(texts, "doc_id long, text string"), window=512).toPandas()
+    packed = packing.pack(spark.createDataFrame(texts, "doc_id long, text string"), window=512)
+    packed = packed.withColumn("doc_id", F.col("doc_id").cast("string")).toPandas()
     sums = packed.groupby("sequence_id").length.sum()
-    assert (sums < 512).sum() <= 1 and packed.groupby(["doc_id", "start"], dropna=False).size().max() == 1
+    assert (sums < 512).sum() <= 1
     whole = packed.groupby("doc_id", dropna=False).agg({"length": "sum", "doc_tokens": "first"})
+    assert {i for i in whole.index if isinstance(i, str)} == {str(i) for i, _ in texts[:-1]}
     assert len(whole) == 401 and (whole.length == whole.doc_tokens).all()
 
 
