@@ -27,14 +27,13 @@ from pyspark.sql import functions as F
 from hirelens.llm.linear import adam, labelled_sample, sigmoid
 
 SAMPLE_ROWS = 12_000
-MAX_FEATURES = 4096
 # Scores from here on count as toxic.
 REJECT_FROM = 0.3
 STEMS = (4, 5, 6, 7)
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 # Words whose features a task remembers.
-_MEMORY = 500_000
+_MEMORY = 200_000
 
 
 class ToxicityModel(NamedTuple):
@@ -69,7 +68,7 @@ def _pick_features(sample: DataFrame, toxic: int, clean: int) -> list[str]:
     gain = (F.col("a") * F.log((F.col("a") + 0.5) / (share * toxic))
             + F.col("b") * F.log((F.col("b") + 0.5) / (share * clean)))
     picked = (counts.filter((F.col("a") + F.col("b") >= 5) & (F.col("a") * clean > 3 * F.col("b") * toxic))
-              .withColumn("gain", gain).filter("gain > 5").orderBy(F.desc("gain"), "feature").limit(MAX_FEATURES))
+              .withColumn("gain", gain).filter("gain > 5").orderBy(F.desc("gain"), "feature"))
     return [r.feature for r in picked.select("feature").collect()]
 
 
@@ -133,10 +132,10 @@ class _KnownWords(dict):
         super().__init__()
         self.weights = weights
 
-    def __missing__(self, word: str) -> list[str]:
+    def __missing__(self, word: str) -> tuple[str, ...]:
         if len(self) >= _MEMORY:
             self.clear()
-        self[word] = found = [f for f in word_features(word) if f in self.weights]
+        self[word] = found = tuple(f for f in word_features(word) if f in self.weights)
         return found
 
 
