@@ -59,13 +59,11 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, fp) per row, fp being the fingerprint's 64 bits as a signed long."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": values.view(np.int64)})
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(run, "doc_id long, fp long"))
+    # Only the text passes through Python, so that ids beside a null id stay whole numbers.
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.pandas_udf(run, "long")(text_col).alias("fp"))
 
 
 def covering_masks(radius: int) -> list[int]:
