@@ -166,15 +166,15 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list("hash").alias("repeats")))
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
-    """``docs`` with a column ``left``: n_words, spans of removed words as [start, length], and the text left.
+def remove_repeats(docs: DataFrame, window: int = 13, into: str = "left") -> DataFrame:
+    """``docs`` with a column ``into``: n_words, spans of removed words as [start, length], and the text left.
 
     Words are runs of anything but ASCII white space, compared as they stand. A word goes if
     it lies in ``window`` consecutive words that also stand in a document with a smaller id.
     White space between kept words is kept. Null texts count as empty. Rows of one id never
     remove each other's words, and rows without an id are neither searched nor changed.
-    Other columns pass through; one named ``left`` is replaced.
+    Other columns pass through, but for one named like ``into``.
     """
     found = repeated_windows(docs, window).withColumnsRenamed({"doc_id": "_repeats_of", "repeats": "_repeats"})
     return (docs.join(found, F.col("doc_id") == F.col("_repeats_of"), "left")
-            .withColumn("left", _cutter(window)("text", "_repeats")).drop("_repeats_of", "_repeats"))
+            .withColumn(into, _cutter(window)("text", "_repeats")).drop("_repeats_of", "_repeats"))

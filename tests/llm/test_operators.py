@@ -346,3 +346,9 @@ def test_word_encoding_equals_the_tokenizer():
     for _ in range(5000):
         text = "".join(picked.choice(parts, picked.integers(0, 12)))
         assert words.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_ids_beside_a_null_id_stay_exact(spark):
+    docs = spark.createDataFrame([((1 << 53) + 1, "a b c d"), (None, "e f g h")], "doc_id long, text string")
+    found = simhash.near_duplicates(docs, shingle_words=4, radius=4)
+    assert {r.doc_id for r in found.select("doc_id").collect()} == {(1 << 53) + 1, None}
