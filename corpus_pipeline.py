@@ -22,8 +22,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 13 words and more that an earlier document holds; every document stays."""
-    cut = substrings.remove_repeats(docs, window=13)
-    changed = {"text": F.col("left.text"), "n_chars": F.length("left.text").cast("long")}
+    left = "left_" + "_".join(docs.columns)  # a name that no column has
+    cut = substrings.remove_repeats(docs, window=13, into=left)
+    changed = {"text": F.col(left)["text"], "n_chars": F.length(F.col(left)["text"]).cast("long")}
     return cut.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
 
 
