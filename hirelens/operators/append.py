@@ -1,15 +1,14 @@
-"""Monthly loading into a growing warehouse, so replays and restarts change nothing.
-
-Two entry points share one rule set:
-
-* ``append_batch`` loads one batch into a warehouse folder. The batch's new rows of
-  every table are written to their own folder, and a row naming that folder is
-  added to the ``_done`` log last; readers see committed batches only. A batch
-  already in the log is skipped, and an interrupted batch is redone in a fresh
-  folder, so nothing is ever overwritten or removed.
-* ``replay_batches`` computes, in one set-based pass, what loading every monthly
-  batch in order produces: a posting is loaded in the first month in which it is
-  valid within that month's batch, and fact ids grow month by month.
+"""Loading into a growing warehouse batch by batch, so that replays and restarts change nothing.
+
+Every batch's new rows of each table lie in a folder of their own, and a row naming that folder is
+added to the ``_done`` log last; readers see committed batches only. A batch already in the log
+is skipped, and an interrupted one is redone in a fresh folder, so nothing is ever overwritten.
+
+* ``append_batch`` loads one batch, such as the latest month;
+* ``load_months`` loads a whole feed into a new warehouse as if month by month, but all months in
+  one pass: a posting counts in the first month in which it is valid, and the ids of postings
+  and members grow from month to month. ``append_batch`` goes on from there;
+* ``compact`` stores the tables anew in few files; either way to load goes on from there too.
 """
 
 from __future__ import annotations
@@ -28,30 +27,52 @@ from hirelens.operators import fact as FT
 from hirelens.operators import validate as V
 from hirelens.operators.dimensions import new_members
 from hirelens.operators.keys import number_rows
-from hirelens.warehouse import FACT_READ_SCHEMA, STAGING_SCHEMA, in_parallel, write_table
+from hirelens.session import fresh_folder
+from hirelens.warehouse import FACT_READ_SCHEMA, STAGING_SCHEMA, build_tables, in_parallel, write_table
 
+# The batch that loaded a row, kept with postings.
+LOAD = StructField("load_batch", StringType())
+# Full size of a merged file.
+FILE_BYTES = 128 << 20
 DONE = StructType([StructField("batch", StringType(), False), StructField("folder", StringType(), False)])
 
 
-def batch_months(raw: DataFrame) -> DataFrame:
-    """The feed with the UTC calendar month (first day) of each row's arrival."""
-    return raw.withColumn("load_month", C.utc_month_start(F.col("ingested_at")))
-
-
-def replay_batches(raw: DataFrame) -> DataFrame:
-    """(source_job_id, load_month, fact_job_id) of monthly loads in month order."""
-    monthly = batch_months(raw)
-    slim = monthly.select(*V.RAW_COLUMNS, "load_month", F.sha2(F.col("description"), 256).alias("_digest"))
-    versions = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    checked = (versions
-               .withColumn("_reasons", V.row_reasons(C.salary_value(F.col("min_salary")),
-                                                     C.salary_value(F.col("max_salary"))))
-               .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("load_month", "source_job_id"))))
-    valid = (checked.filter((F.col("_versions") == 1) & (F.size("_reasons") == 0))
-             .select("source_job_id", "load_month"))
-    first = valid.groupBy("source_job_id").agg(F.min("load_month").alias("load_month"))
-    return (number_rows(first, ["source_job_id"], "fact_job_id", id_type="long", major="load_month")
-            .select("source_job_id", "load_month", "fact_job_id"))
+def _write_months(rows: DataFrame, root: str, name: str, token: str) -> None:
+    """Write the rows of many loads at once, each load to its own folder."""
+    by = ["batch", "posting_year"] if name == "fact_job_posting" else ["batch"]
+    rows = rows.withColumn("batch", F.concat("load_batch", F.lit(f"-{token}")))
+    kept = ["load_batch"] if name in ("fact_job_posting", "staging") else []
+    rows = rows.select(*[c for c in rows.columns if c != "load_batch"], *kept)
+    rows.repartition(*by).write.partitionBy(*by).mode("errorifexists").parquet(f"{root}/{name}")
+
+
+def load_months(raw: DataFrame, root: str) -> None:
+    """Load a whole feed into a new warehouse at ``root``, giving what monthly loads in order give."""
+    spark, token = raw.sparkSession, uuid.uuid4().hex[:8]
+    batch = ["load_batch"]
+    monthly = raw.withColumn("load_batch", C.utc_month_start(F.col("ingested_at")).cast("string"))
+    checked_path = fresh_folder(spark, "checked_months")
+    checked = V.checked_versions(monthly, batch)
+    checked.write.parquet(checked_path)
+    checked = spark.read.schema(checked.schema).parquet(checked_path)
+    first = Window.partitionBy("source_job_id").orderBy("load_batch")
+    staged = (V.staged_rows(checked, keep_declared_counts=True, extra=batch)
+              .withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n"))
+    keyed = number_rows(staged, ["source_job_id"], "fact_job_id", id_type="long", major="load_batch")
+    in_parallel({"quarantine": lambda: _write_months(V.rejected_reasons(checked, batch), root, "posting_quarantine", token),
+                 "staging": lambda: _write_months(keyed, root, "staging", token)})
+    keyed = spark.read.schema(StructType([*STAGING_SCHEMA.fields, LOAD])).parquet(f"{root}/staging")
+
+    def write_members(name: str, members: DataFrame) -> DataFrame:
+        _write_months(members, root, name, token)
+        return spark.read.schema(schema.WAREHOUSE_TABLES[name]).parquet(f"{root}/{name}")
+
+    tables = build_tables(keyed, write_members)
+    in_parallel({name: (lambda n=name: _write_months(tables[n], root, n, token))
+                 for name in ("fact_job_posting", "bridge_job_skill", "bridge_job_benefit")})
+    # One row per month, whether or not a posting of it was new.
+    (checked.select(F.col("load_batch").alias("batch")).distinct().withColumn("folder", F.concat("batch", F.lit(f"-{token}")))
+     .coalesce(1).write.parquet(f"{root}/_done"))
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[Row]:
@@ -118,20 +139,66 @@ def append_batch(spark: SparkSession, batch: DataFrame, root: str, label: str) -
     folder = f"{label}-{uuid.uuid4().hex[:8]}"
     checked = V.checked_versions(batch)
     V.rejected_reasons(checked).write.mode("errorifexists").parquet(f"{root}/posting_quarantine/batch={folder}")
-    staged, start = V.staged_rows(checked, keep_declared_counts=True), 0
+    staged, start = V.staged_rows(checked, keep_declared_counts=True).withColumn("load_batch", F.lit(label)), 0
     if current:
         staged = staged.join(current["fact_job_posting"].select("source_job_id"), "source_job_id", "left_anti")
         start = current["fact_job_posting"].agg(F.coalesce(F.max("fact_job_id"), F.lit(0))).first()[0]
     staging = f"{root}/staging/batch={folder}"
     FT.key_postings(staged, F.lit(start)).write.mode("errorifexists").parquet(staging)
-    write_batch_tables(spark.read.schema(STAGING_SCHEMA).parquet(staging), current, root, folder)
+    write_batch_tables(spark.read.schema(StructType([*STAGING_SCHEMA.fields, LOAD])).parquet(staging), current, root, folder)
     commit_batch(spark, root, label, folder)
     return True
 
 
 def loaded_postings(spark: SparkSession, root: str) -> DataFrame:
-    """(source_job_id, load_month, fact_job_id) of every posting loaded through ``append_batch``."""
+    """(source_job_id, load_month, fact_job_id) of every posting loaded in monthly batches."""
+    facts = StructType([*FACT_READ_SCHEMA.fields, LOAD])
+    return (read_batches(spark, root, "fact_job_posting", facts, committed_batches(spark, root))
+            .select("source_job_id", F.to_date("load_batch").alias("load_month"), "fact_job_id"))
+
+
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path, length) of the data files below a folder; their content is not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+            .load(path).select("path", "length"))
+
+
+def compact(spark: SparkSession, root: str, target: str) -> None:
+    """Store the committed tables of ``root`` anew at ``target``, in one file per full or last 128 MB.
+
+    The fact has such files for each posting year. The log moves along, so loads go on at ``target``.
+    """
+    done = committed_batches(spark, root)
+    folder = f"merged-{uuid.uuid4().hex[:8]}"
+    schemas = {**schema.WAREHOUSE_TABLES, "fact_job_posting": StructType([*FACT_READ_SCHEMA.fields, LOAD])}
+
+    def merge(name: str) -> None:
+        rows = read_batches(spark, root, name, schemas[name], done).drop("batch")
+        size = stored_files(spark, f"{root}/{name}")
+        if name != "fact_job_posting":
+            total = size.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+            order = list(reversed(rows.columns[:2])) if name.startswith("bridge_") else rows.columns[:1]
+            parts = 1 + total // FILE_BYTES
+            rows = rows.coalesce(1) if parts == 1 else rows.repartitionByRange(int(parts), *order)
+            rows.sortWithinPartitions(*order).write.parquet(f"{target}/{name}/batch={folder}")
+            return
+        year = F.regexp_extract("path", r"posting_year=(\d+)", 1).cast("int")
+        parts = size.groupBy(year.alias("posting_year")).agg(F.floor(1 + F.sum("length") / FILE_BYTES).alias("_parts"))
+        # A year's postings are dealt by day, which keeps days together.
+        rows = rows.join(F.broadcast(parts), "posting_year").withColumn("_part", F.pmod(F.hash("time_id"), F.col("_parts")))
+        (rows.repartition("posting_year", "_part").sortWithinPartitions("posting_year", "time_id", "location_id").drop("_part", "_parts")
+         .write.partitionBy("posting_year").parquet(f"{target}/{name}/batch={folder}"))
+
+    in_parallel({name: (lambda n=name: merge(n)) for name in schemas})
+    spark.createDataFrame([(r.batch, folder) for r in done], DONE).coalesce(1).write.parquet(f"{target}/_done")
+
+
+def table_files(spark: SparkSession, root: str) -> DataFrame:
+    """(table_name, rows, files) of the committed tables."""
     done = committed_batches(spark, root)
-    labels = spark.createDataFrame(done, DONE).select(F.to_date("batch").alias("load_month"), F.col("folder").alias("batch"))
-    return (read_batches(spark, root, "fact_job_posting", FACT_READ_SCHEMA, done).join(labels, "batch")
-            .select("source_job_id", "load_month", "fact_job_id"))
+    out = None
+    for name, table in current_tables(spark, root, done).items():
+        one = table.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(stored_files(spark, f"{root}/{name}").count()).alias("files"))
+        out = one if out is None else out.unionByName(one)
+    return out

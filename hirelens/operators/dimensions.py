@@ -35,7 +35,7 @@ def time_parts_from_key(time_id: Column) -> dict[str, Column]:
 
 
 def build_dim_time(staged: DataFrame) -> DataFrame:
-    dates = staged.select(F.col("posted_date").alias("full_date")).distinct()
+    dates = _distinct_members(staged.withColumn("full_date", F.col("posted_date")), ["full_date"])
     return dates.select(
         time_key(F.col("full_date")).alias("time_id"),
         "full_date",
@@ -43,12 +43,25 @@ def build_dim_time(staged: DataFrame) -> DataFrame:
         F.month("full_date").alias("month"),
         F.quarter("full_date").alias("quarter"),
         F.year("full_date").alias("year"),
+        *_batch(staged),
     )
 
 
+def _batch(staged: DataFrame) -> list[str]:
+    """The column that tells the loads of staged postings apart, if there are several."""
+    return [c for c in ("load_batch",) if c in staged.columns]
+
+
 def _first_posting_attrs(staged: DataFrame, key: list[str], attrs: list[str]) -> DataFrame:
-    picked = staged.groupBy(*key).agg(F.min_by(F.struct(*attrs), F.col("source_job_id")).alias("_m"))
-    return picked.select(*key, *[F.col(f"_m.{a}").alias(a) for a in attrs])
+    """Attributes of the lowest source id, of the earliest load that names the member."""
+    order = F.struct(*_batch(staged), "source_job_id")
+    picked = staged.groupBy(*key).agg(F.min_by(F.struct(*attrs, *_batch(staged)), order).alias("_m"))
+    return picked.select(*key, *[F.col(f"_m.{a}").alias(a) for a in [*attrs, *_batch(staged)]])
+
+
+def _distinct_members(staged: DataFrame, key: list[str]) -> DataFrame:
+    """Each key once, with the earliest load that names it."""
+    return staged.groupBy(*key).agg(*[F.min(c).alias(c) for c in _batch(staged)]) if _batch(staged) else staged.select(*key).distinct()
 
 
 def new_members(candidates: DataFrame, existing: DataFrame | None, key: list[str]) -> DataFrame:
@@ -69,26 +82,28 @@ def _start_after(existing: DataFrame | None, id_col: str) -> Column | int:
 
 def _numbered(members: DataFrame, existing: DataFrame | None, key: list[str], id_col: str) -> DataFrame:
     start = _start_after(existing, id_col)
-    return number_rows(members, key, id_col, start)
+    # Members of a later load get higher ids.
+    return number_rows(members, key, id_col, start, major=next(iter(_batch(members)), None))
 
 
 def build_dim_location(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     key = ["country", "city"]
     members = new_members(_first_posting_attrs(staged, key, ["latitude", "longitude"]), existing, key)
     return _numbered(members, existing, key, "location_id").select(
-        "location_id", "country", "city", "latitude", "longitude")
+        "location_id", "country", "city", "latitude", "longitude", *_batch(staged))
 
 
 def build_dim_company(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     attrs = ["company_size", "industry", "sector", "website", "ticker"]
     members = new_members(_first_posting_attrs(staged, ["company_name"], attrs), existing, ["company_name"])
-    return _numbered(members, existing, ["company_name"], "company_id").select("company_id", "company_name", *attrs)
+    return _numbered(members, existing, ["company_name"], "company_id").select(
+        "company_id", "company_name", *attrs, *_batch(staged))
 
 
 def build_dim_job(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     key = ["job_title", "role"]
-    members = new_members(staged.select(*key).distinct(), existing, key)
-    return _numbered(members, existing, key, "job_id").select("job_id", *key)
+    members = new_members(_distinct_members(staged, key), existing, key)
+    return _numbered(members, existing, key, "job_id").select("job_id", *key, *_batch(staged))
 
 
 def build_dim_experience(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -101,7 +116,7 @@ def build_dim_experience(staged: DataFrame, existing: DataFrame | None = None) -
                                F.coalesce(F.col("experience_band"), C.band_from_years(F.col("min_years"))))
     members = new_members(filled, existing, ["experience_text"])
     return _numbered(members, existing, ["experience_text"], "experience_id").select(
-        "experience_id", "experience_text", "min_years", "max_years", "experience_band")
+        "experience_id", "experience_text", "min_years", "max_years", "experience_band", *_batch(staged))
 
 
 def name_candidates(staged: DataFrame, dimension: str) -> DataFrame:
@@ -111,13 +126,14 @@ def name_candidates(staged: DataFrame, dimension: str) -> DataFrame:
         source = F.explode(F.col(f"{dimension}s"))
     else:
         source = F.col(name_col)
-    return staged.select(source.alias(name_col)).filter(F.col(name_col).isNotNull()).distinct()
+    names = staged.select(*_batch(staged), source.alias(name_col)).filter(F.col(name_col).isNotNull())
+    return _distinct_members(names, [name_col])
 
 
 def build_name_dimension(staged: DataFrame, dimension: str, existing: DataFrame | None = None) -> DataFrame:
     _, id_col, name_col = NAME_DIMENSIONS[dimension]
     members = new_members(name_candidates(staged, dimension), existing, [name_col])
-    return _numbered(members, existing, [name_col], id_col).select(id_col, name_col)
+    return _numbered(members, existing, [name_col], id_col).select(id_col, name_col, *_batch(staged))
 
 
 def build_name_dimensions(staged: DataFrame) -> DataFrame:

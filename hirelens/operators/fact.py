@@ -40,11 +40,13 @@ def build_fact(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         f = _join_dim(f, dims[table], [name_col], id_col)
     f = (f.withColumn("skill_count", F.size("skills"))
           .withColumn("benefit_count", F.size("benefits")))
-    return f.select(*FACT.fieldNames(), F.year("posted_date").alias("posting_year"))
+    loads = [c for c in ("load_batch",) if c in keyed.columns]
+    return f.select(*FACT.fieldNames(), F.year("posted_date").alias("posting_year"), *loads)
 
 
 def build_bridge(keyed: DataFrame, dim: DataFrame, dimension: str) -> DataFrame:
     """One row per keyed posting and distinct member of its skill or benefit list."""
     _, id_col, name_col = NAME_DIMENSIONS[dimension]
-    links = keyed.select("fact_job_id", F.explode(f"{dimension}s").alias(name_col))
-    return links.join(dim.select(id_col, name_col), name_col, "inner").select("fact_job_id", id_col)
+    loads = [c for c in ("load_batch",) if c in keyed.columns]
+    links = keyed.select("fact_job_id", F.explode(f"{dimension}s").alias(name_col), *loads)
+    return links.join(dim.select(id_col, name_col), name_col, "inner").select("fact_job_id", id_col, *loads)

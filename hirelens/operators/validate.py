@@ -52,22 +52,25 @@ def row_reasons(min_value: Column, max_value: Column) -> Column:
     return F.array_compact(F.array(*reasons))
 
 
-def distinct_versions(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row, with its number of copies.
+def distinct_versions(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct raw row (of each ``within``), with its number of copies.
 
     Rows compare on every column; the description is compared through its
     SHA-256 digest so the long text never enters a shuffle.
     """
-    slim = raw.select(*RAW_COLUMNS, F.sha2(F.col("description"), 256).alias("description_digest"))
+    slim = raw.select(*within, *RAW_COLUMNS, F.sha2(F.col("description"), 256).alias("description_digest"))
     return slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def checked_versions(raw: DataFrame) -> DataFrame:
-    """Distinct versions with their conformed values, reasons and number of sibling versions."""
-    versions = distinct_versions(raw)
+def checked_versions(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Distinct versions with their conformed values, reasons and number of sibling versions.
+
+    ``within`` names columns that tell batches apart, each of which is judged on its own.
+    """
+    versions = distinct_versions(raw, within)
     min_value = C.salary_value(F.col("min_salary"))
     max_value = C.salary_value(F.col("max_salary"))
-    by_id = Window.partitionBy("source_job_id")
+    by_id = Window.partitionBy(*within, "source_job_id")
     return (versions
             .withColumn("reasons", row_reasons(min_value, max_value))
             .withColumn("min_salary_value", min_value)
@@ -92,10 +95,10 @@ def staged_rows(checked: DataFrame, keep_declared_counts: bool = False, extra: S
     return checked.filter("accepted").select(*cols)
 
 
-def rejected_reasons(checked: DataFrame) -> DataFrame:
+def rejected_reasons(checked: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per rejected posting and reason, over all of its versions."""
     reasons = checked.filter(~F.col("accepted")).select(
-        "source_job_id",
+        *within, "source_job_id",
         F.explode(F.when(F.col("versions") > 1, F.array_append("reasons", F.lit("conflicting_copies")))
                   .otherwise(F.col("reasons"))).alias("reason"))
     return reasons.distinct()

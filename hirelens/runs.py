@@ -411,8 +411,18 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_postings_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly loads of the whole feed in month order, computed in one set-based pass."""
-    return append.replay_batches(_raw(spark, data_dir))
+    """Load the whole feed in monthly batches into a new warehouse and read its postings back."""
+    root = fresh_folder(spark, "monthly")
+    append.load_months(_raw(spark, data_dir), root)
+    return append.loaded_postings(spark, root)
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed in monthly batches, merge their files and count rows and files per table."""
+    root, merged = fresh_folder(spark, "monthly"), fresh_folder(spark, "merged_months")
+    append.load_months(_raw(spark, data_dir), root)
+    append.compact(spark, root, merged)
+    return append.table_files(spark, merged)
 
 
 # Pay within like groups ------------------------------------------------------------------

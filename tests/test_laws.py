@@ -118,21 +118,38 @@ def test_stream_ignores_micro_batch_sizes(spark, folder, tmp_path):
     assert _rows(ingest.kept_postings(spark, out).select(*ingest.KEPT_COLUMNS)) == several
 
 
-def test_monthly_batches_equal_replay(spark, folder):
-    replay = runs.append_postings_batches(spark, folder)
-    ids = replay.groupBy("load_month").agg(F.min("fact_job_id").alias("lo"), F.max("fact_job_id").alias("hi"))
-    spans = ids.orderBy("load_month").collect()
-    assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
-    raw = append.batch_months(feed.read_postings(spark, feed.table_path(folder, feed.POSTINGS)))
-    months = [r[0] for r in raw.select("load_month").distinct().orderBy("load_month").limit(3).collect()]
-    root = fresh_folder(spark, "append-test")
-    for m in months:
-        assert append.append_batch(spark, raw.filter(F.col("load_month") == m).drop("load_month"), root, str(m))
-    assert not append.append_batch(spark, raw.filter(F.col("load_month") == months[0]).drop("load_month"),
-                                   root, str(months[0]))
-    got = {(r.source_job_id, r.load_month) for r in append.loaded_postings(spark, root).collect()}
-    want = {(r.source_job_id, r.load_month) for r in replay.filter(F.col("load_month").isin(months)).collect()}
-    assert got == want
+def _tables(spark, root) -> dict[str, list]:
+    tables = append.current_tables(spark, root, append.committed_batches(spark, root))
+    return {name: sorted(map(repr, t.collect())) for name, t in tables.items()}
+
+
+def test_months_at_once_one_by_one_or_merged_give_equal_tables(spark, folder):
+    raw = feed.read_postings(spark, feed.table_path(folder, feed.POSTINGS))
+    month = F.date_format("ingested_at", "yyyy-MM-01")
+    months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").limit(3).collect()]
+    batches = {m: raw.filter(month == m) for m in months}
+    at_once, one_by_one, merged = (fresh_folder(spark, label) for label in ("at-once", "one-by-one", "merged"))
+    append.load_months(raw.filter(month < months[2]), at_once)
+    # Ids don't depend on the session's settings.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    for m in months[:2]:
+        assert append.append_batch(spark, batches[m], one_by_one, m)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert not append.append_batch(spark, batches[months[0]], at_once, months[0])
+    assert _tables(spark, at_once) == _tables(spark, one_by_one)
+
+    append.compact(spark, at_once, merged)
+    assert _tables(spark, merged) == _tables(spark, at_once)
+    files = {r.table_name: r.files for r in append.table_files(spark, merged).collect()}
+    years = append.current_tables(spark, merged, append.committed_batches(spark, merged))["fact_job_posting"].select("posting_year").distinct()
+    assert files.pop("fact_job_posting") == years.count() and set(files.values()) == {1}
+    for root in (one_by_one, merged):
+        assert append.append_batch(spark, batches[months[2]], root, months[2])
+    assert _tables(spark, merged) == _tables(spark, one_by_one)
+    loaded = append.loaded_postings(spark, merged).groupBy("load_month").agg(F.min("fact_job_id"), F.max("fact_job_id"))
+    spans = sorted(map(tuple, loaded.collect()))
+    assert [str(s[0]) for s in spans] == months and all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
 
 
 def test_orphans_after_member_loss(spark, folder):
