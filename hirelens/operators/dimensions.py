@@ -86,18 +86,28 @@ def _numbered(members: DataFrame, existing: DataFrame | None, key: list[str], id
     return number_rows(members, key, id_col, start, major=next(iter(_batch(members)), None))
 
 
+def location_members(staged: DataFrame) -> DataFrame:
+    return _first_posting_attrs(staged, ["country", "city"], ["latitude", "longitude"])
+
+
 def build_dim_location(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     key = ["country", "city"]
-    members = new_members(_first_posting_attrs(staged, key, ["latitude", "longitude"]), existing, key)
+    members = new_members(location_members(staged), existing, key)
     return _numbered(members, existing, key, "location_id").select(
         "location_id", "country", "city", "latitude", "longitude", *_batch(staged))
 
 
+COMPANY_ATTRIBUTES = ["company_size", "industry", "sector", "website", "ticker"]
+
+
+def company_members(staged: DataFrame) -> DataFrame:
+    return _first_posting_attrs(staged, ["company_name"], COMPANY_ATTRIBUTES)
+
+
 def build_dim_company(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    attrs = ["company_size", "industry", "sector", "website", "ticker"]
-    members = new_members(_first_posting_attrs(staged, ["company_name"], attrs), existing, ["company_name"])
+    members = new_members(company_members(staged), existing, ["company_name"])
     return _numbered(members, existing, ["company_name"], "company_id").select(
-        "company_id", "company_name", *attrs, *_batch(staged))
+        "company_id", "company_name", *COMPANY_ATTRIBUTES, *_batch(staged))
 
 
 def build_dim_job(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -106,15 +116,19 @@ def build_dim_job(staged: DataFrame, existing: DataFrame | None = None) -> DataF
     return _numbered(members, existing, key, "job_id").select("job_id", *key, *_batch(staged))
 
 
-def build_dim_experience(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def experience_members(staged: DataFrame) -> DataFrame:
+    """Experience texts with their years and band, read from the text where they are absent."""
     first = _first_posting_attrs(staged, ["experience_text"], ["min_years", "max_years", "experience_band"])
     lo, hi = C.years_from_text(F.col("experience_text"))
     filled = (first
               .withColumn("min_years", F.coalesce(F.col("min_years"), lo))
               .withColumn("max_years", F.coalesce(F.col("max_years"), hi)))
-    filled = filled.withColumn("experience_band",
-                               F.coalesce(F.col("experience_band"), C.band_from_years(F.col("min_years"))))
-    members = new_members(filled, existing, ["experience_text"])
+    return filled.withColumn("experience_band",
+                             F.coalesce(F.col("experience_band"), C.band_from_years(F.col("min_years"))))
+
+
+def build_dim_experience(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    members = new_members(experience_members(staged), existing, ["experience_text"])
     return _numbered(members, existing, ["experience_text"], "experience_id").select(
         "experience_id", "experience_text", "min_years", "max_years", "experience_band", *_batch(staged))
 

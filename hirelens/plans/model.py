@@ -46,6 +46,8 @@ def labelled_postings(wh: Warehouse) -> DataFrame:
 # Ridge penalties tried on a split of the training postings (features are not standardized,
 # so the penalty acts on the salary scale).
 REG_PARAMS = [1.0, 10.0, 100.0, 1000.0]
+# The same for the logarithm of pay.
+LOG_PENALTIES = [1e-5, 1e-4, 1e-3, 1e-2]
 
 
 def feature_pipeline(skills: int) -> Pipeline:
@@ -62,19 +64,20 @@ def feature_pipeline(skills: int) -> Pipeline:
     ])
 
 
-def fit_salary_model(wh: Warehouse) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training postings; returns the model and the labelled postings.
+def fit_salary_model(wh: Warehouse, data: DataFrame | None = None,
+                     penalties: list[float] | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the training postings; returns the model and the labelled postings, or ``data`` in their place.
 
     The ridge penalty is chosen on a split of the training postings only (the
     held-out postings never influence the fit): small feeds need a stronger
     penalty against the many sparse skill and role columns than large ones.
     """
-    data = labelled_postings(wh)
+    data = labelled_postings(wh) if data is None else data
     features = feature_pipeline(wh["dim_skill"].count()).fit(data.filter(~F.col("held_out")))
     # Read four times by the penalty search: keep it in memory (recomputed if an executor is lost).
     train = features.transform(data.filter(~F.col("held_out"))).select("features", "label").persist()
     regression = LinearRegression(featuresCol="features", labelCol="label", standardization=False)
-    grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
+    grid = ParamGridBuilder().addGrid(regression.regParam, penalties or REG_PARAMS).build()
     search = TrainValidationSplit(estimator=regression, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
                                   parallelism=len(REG_PARAMS),
                                   evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"))
@@ -83,6 +86,26 @@ def fit_salary_model(wh: Warehouse) -> tuple[PipelineModel, DataFrame]:
     return PipelineModel(stages=[*features.stages, best]), data
 
 
+def predict_salary_range(wh: Warehouse, coverage: float = 0.8) -> DataFrame:
+    """A range per held-out posting that holds its midpoint with a probability of ``coverage``.
+
+    A model of the logarithm of pay learns from three quarters of the training postings. How far the
+    midpoints of the other quarter lie from its predictions gives the range around a new one: those
+    postings are as new to the model as the held-out ones, so the range holds as often for both.
+    """
+    labelled = labelled_postings(wh)
+    # A midpoint of 0 has no logarithm; a cent stands for it.
+    logs = labelled.withColumn("pay", F.col("label")).withColumn("label", F.ln(F.greatest("label", F.lit(0.01))))
+    aside = F.pmod(F.xxhash64("source_job_id"), F.lit(4)) == 0
+    model, _ = fit_salary_model(wh, logs.withColumn("held_out", F.col("held_out") | aside), LOG_PENALTIES)
+    off = model.transform(logs.filter(~F.col("held_out") & aside)).select((F.col("label") - F.col("prediction")).alias("off"))
+    tail = (1 - coverage) / 2
+    low, high = off.agg(F.percentile("off", [tail, 1 - tail])).first()[0] or (0.0, 0.0)
+    return model.transform(logs.filter("held_out")).select(
+        "source_job_id", F.col("pay").alias("actual"), F.exp(F.col("prediction") + low).alias("low"),
+        F.exp(F.col("prediction") + high).alias("high"))
+
+
 def predict_salary(wh: Warehouse) -> DataFrame:
     """Held-out postings with their actual midpoint and the model's prediction."""
     model, data = fit_salary_model(wh)

@@ -160,6 +160,17 @@ def top_growing_skills(wh: Warehouse, year: int | None = None, n: int = 10) -> D
     return M.ranked(out, order, n).orderBy("rank")
 
 
+def complete_months(wh: Warehouse) -> DataFrame:
+    """One row with the index of the first posting's month and of the last complete month."""
+    last_day = wh["fact_job_posting"].agg(F.max("time_id").alias("_t"), F.min("time_id").alias("_t0"))
+    # The last complete month ends on or before the last posting day.
+    return last_day.select(
+        F.to_date(F.col("_t").cast("string"), "yyyyMMdd").alias("_d"),
+        F.to_date(F.col("_t0").cast("string"), "yyyyMMdd").alias("_d0")).select(
+        (F.year("_d") * 12 + F.month("_d") - 1 - F.when(F.last_day("_d") == F.col("_d"), 0).otherwise(1)).alias("_hi"),
+        (F.year("_d0") * 12 + F.month("_d0") - 1).alias("_first"))
+
+
 def forecast_hot_skills(wh: Warehouse, months: int = 24, horizon: int = 3, n: int = 10) -> DataFrame:
     """Least-squares trend of each skill's monthly postings over the last complete months.
 
@@ -168,13 +179,7 @@ def forecast_hot_skills(wh: Warehouse, months: int = 24, horizon: int = 3, n: in
     needed; Σx and Σx² follow from the number of months.
     """
     counts, _ = skill_series(wh, "month")
-    last_day = wh["fact_job_posting"].agg(F.max("time_id").alias("_t"), F.min("time_id").alias("_t0"))
-    # The last complete month ends on or before the last posting day.
-    window = last_day.select(
-        F.to_date(F.col("_t").cast("string"), "yyyyMMdd").alias("_d"),
-        F.to_date(F.col("_t0").cast("string"), "yyyyMMdd").alias("_d0")).select(
-        (F.year("_d") * 12 + F.month("_d") - 1 - F.when(F.last_day("_d") == F.col("_d"), 0).otherwise(1)).alias("_hi"),
-        (F.year("_d0") * 12 + F.month("_d0") - 1).alias("_first"))
+    window = complete_months(wh)
     window = window.select("_hi", F.greatest(F.col("_first"), F.col("_hi") - months + 1).alias("_lo"))
     window = window.withColumn("_m", F.greatest(F.col("_hi") - F.col("_lo") + 1, F.lit(0)).cast("long"))
     c = (counts.withColumn("_one", F.lit(1))

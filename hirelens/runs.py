@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.context import warehouse_for
-from hirelens.operators import append, integrity, maintenance, variants
+from hirelens.operators import append, currency, history, integrity, maintenance, variants
 from hirelens.operators import validate as V
-from hirelens.plans import demand, lookups, market_cube, matching, model, pay_gaps, salary, skills, trends
+from hirelens.plans import (alerts, demand, lookups, market_cube, matching, model, pay_gaps, salary, seasons, skill_sets, skills,
+                            trends)
+from hirelens.plans import pay_index as index
 from hirelens import schema
 from hirelens.schema import NAME_DIMENSIONS
-from hirelens.streaming import ingest, load
+from hirelens.streaming import ingest, load, trend
 from hirelens.session import fresh_folder
 from hirelens.sources import feed
 from hirelens.warehouse import write_warehouse
@@ -234,6 +236,18 @@ def forecast_hot_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.forecast_hot_skills(warehouse_for(spark, data_dir))
 
 
+def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return skill_sets.frequent_skill_sets(warehouse_for(spark, data_dir))
+
+
+def seasonal_skill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.seasonal_skill_forecast(warehouse_for(spark, data_dir))
+
+
+def pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return index.pay_index(warehouse_for(spark, data_dir))
+
+
 # Lookups -----------------------------------------------------------------------------
 
 def denormalized_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,6 +364,10 @@ def salary_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.salary_model_metrics(warehouse_for(spark, data_dir))
 
 
+def predict_salary_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.predict_salary_range(warehouse_for(spark, data_dir))
+
+
 # Similarity and recommendation ---------------------------------------------------------
 
 def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +396,11 @@ def recommend_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.recommend_markets(warehouse_for(spark, data_dir), requests)
 
 
+def recommend_nearest_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = feed.read_market_requests(spark, feed.table_path(data_dir, feed.MARKET_REQUESTS))
+    return matching.recommend_nearest_markets(warehouse_for(spark, data_dir), requests)
+
+
 # Streams -----------------------------------------------------------------------------
 
 def _ingested(spark: SparkSession, data_dir: str) -> str:
@@ -388,14 +411,24 @@ def _ingested(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_postings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.kept_postings(spark, _ingested(spark, data_dir)).select(*ingest.KEPT_COLUMNS)
+    """Stream the feed into a new warehouse and read the kept postings back."""
+    out = fresh_folder(spark, "streamed")
+    load.load_streams(feed.read_postings_stream(spark, feed.table_path(data_dir, feed.POSTINGS)), None, out)
+    return load.kept_postings(spark, out).select(*ingest.KEPT_COLUMNS)
+
+
+def _streamed(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a new warehouse, loaded from the streams of postings and withdrawals."""
+    out = fresh_folder(spark, "streamed")
+    load.load_streams(feed.read_postings_stream(spark, feed.table_path(data_dir, feed.POSTINGS)),
+                      feed.read_stream(spark, feed.table_path(data_dir, feed.WITHDRAWALS), schema.WITHDRAWALS), out)
+    return out
 
 
 def live_postings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _ingested(spark, data_dir)
-    withdrawals = feed.read_stream(spark, feed.table_path(data_dir, feed.WITHDRAWALS), schema.WITHDRAWALS)
-    ingest.ingest_withdrawals(spark, withdrawals, out)
-    return ingest.live_postings(spark, out)
+    out = _streamed(spark, data_dir)
+    live = load.streamed_warehouse(spark, out)["fact_job_posting"].select("source_job_id")
+    return load.kept_postings(spark, out).join(live, "source_job_id", "left_semi").select("source_job_id", "ingested_at")
 
 
 def streaming_daily_portal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,10 +437,15 @@ def streaming_daily_portal_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream postings and withdrawals into a new warehouse and count its tables."""
-    out = fresh_folder(spark, "streamed")
-    load.load_streams(feed.read_postings_stream(spark, feed.table_path(data_dir, feed.POSTINGS)),
-                      feed.read_stream(spark, feed.table_path(data_dir, feed.WITHDRAWALS), schema.WITHDRAWALS), out)
-    return load.streamed_warehouse(spark, out).counts()
+    return load.streamed_warehouse(spark, _streamed(spark, data_dir)).counts()
+
+
+def stream_hiring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream postings and withdrawals and read the monthly figures kept by the stream."""
+    out = fresh_folder(spark, "trend")
+    trend.follow_hiring(feed.read_postings_stream(spark, feed.table_path(data_dir, feed.POSTINGS)),
+                        feed.read_stream(spark, feed.table_path(data_dir, feed.WITHDRAWALS), schema.WITHDRAWALS), out)
+    return trend.hiring_trend(spark, out)
 
 
 def append_postings_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,6 +463,23 @@ def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return append.table_files(spark, merged)
 
 
+def match_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    searches = spark.read.parquet(feed.table_path(data_dir, feed.SAVED_SEARCHES))
+    return alerts.match_saved_searches(V.valid_postings(_raw(spark, data_dir)), searches)
+
+
+def build_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history as a table and read it back."""
+    path = fresh_folder(spark, "company_history")
+    history.company_history(V.valid_postings(_raw(spark, data_dir))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def convert_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    terms, rates = (spark.read.parquet(feed.table_path(data_dir, t)) for t in (feed.SALARY_TERMS, feed.EXCHANGE_RATES))
+    return currency.convert_salaries(V.valid_postings(_raw(spark, data_dir)), terms, rates)
+
+
 # Pay within like groups ------------------------------------------------------------------
 
 def salary_by_city_band(spark: SparkSession, data_dir: str) -> DataFrame:

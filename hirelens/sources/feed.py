@@ -16,6 +16,12 @@ WITHDRAWALS = "posting_withdrawals"
 MARKET_REQUESTS = "market_requests"
 SIMILARITY_PROBES = "similarity_probes"
 MEMBER_REMOVALS = "member_removals"
+SALARY_TERMS = "salary_terms"
+EXCHANGE_RATES = "exchange_rates"
+SAVED_SEARCHES = "saved_searches"
+
+# What a counter means where a feed has no such column.
+COUNTER_DEFAULTS = {"job_count": 1, "skill_count": 0, "benefit_count": 0}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -26,14 +32,15 @@ def table_path(data_dir: str, table: str) -> str:
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
     """Read a posting feed (file or folder of Parquet) with the declared raw schema.
 
-    A feed delivered without a ``job_count`` column means one opening per posting,
-    while an explicit null stays null; the two are told apart from the file schema.
+    A feed delivered without a counter column gets the counter's default, while an
+    explicit null stays null; the two are told apart from the file schema.
     """
-    present = set(spark.read.parquet(path).schema.fieldNames())
-    df = spark.read.schema(schema.RAW_POSTINGS).parquet(path)
-    if "job_count" not in present:
-        df = df.withColumn("job_count", F.lit(1).cast("int"))
-    return df
+    return _with_defaults(spark.read.schema(schema.RAW_POSTINGS).parquet(path), spark, path)
+
+
+def _with_defaults(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    present = set(spark.read.parquet(path).columns)
+    return rows.withColumns({c: F.lit(n).cast("int") for c, n in COUNTER_DEFAULTS.items() if c not in present})
 
 
 def stream_glob(path: str) -> str:
@@ -55,12 +62,9 @@ def read_stream(spark: SparkSession, path: str, table_schema, max_files_per_trig
 def read_postings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The posting feed as an unbounded stream of Parquet files, at least one of which has arrived.
 
-    As in ``read_postings``, files without a ``job_count`` column mean one opening per posting.
+    As in ``read_postings``, counter columns that the files lack get their defaults.
     """
-    rows = read_stream(spark, path, schema.RAW_POSTINGS, max_files_per_trigger)
-    if "job_count" not in spark.read.parquet(path).columns:
-        rows = rows.withColumn("job_count", F.lit(1).cast("int"))
-    return rows
+    return _with_defaults(read_stream(spark, path, schema.RAW_POSTINGS, max_files_per_trigger), spark, path)
 
 
 def read_withdrawals(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,8 @@ import pytest
 from hirelens import runs, sqlcheck
 from tests.conftest import rows_of
 
-TABLES = ["job_postings", "posting_withdrawals", "market_requests", "similarity_probes", "member_removals"]
+TABLES = ["job_postings", "posting_withdrawals", "market_requests", "similarity_probes", "member_removals",
+          "salary_terms", "exchange_rates", "saved_searches"]
 NAMES = [n for n in sqlcheck.available() if hasattr(runs, n)]
 
 

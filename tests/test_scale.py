@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from hirelens import runs
 from hirelens.context import warehouse_for
+from hirelens.operators import currency
 from hirelens.operators.graph import connected_components
-from hirelens.plans import demand, lookups, model
+from hirelens.plans import demand, lookups, model, salary
+from hirelens.sources import feed
 from hirelens.warehouse import load_warehouse, read_table, write_table
 
 
@@ -74,3 +76,29 @@ def test_an_empty_feed_loads_empty_tables(spark, data_root, tmp_path):
     feed.write.parquet(f"{tmp_path}/feed")
     loaded = load_warehouse(spark, f"{tmp_path}/feed", f"{tmp_path}/warehouse")
     assert {r.rows for r in loaded.counts().collect()} == {0}
+
+
+def test_postings_with_any_or_all_skills(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    lists = {r.source_job_id: set(r.skills) for r in runs.denormalized_postings(spark, folder).collect()}
+    wanted = sorted(next(s for _, s in sorted(lists.items()) if len(s) >= 2))[:2]
+    for match, fits in (("any", 1), ("all", 2)):
+        found = lookups.postings_with_skills(warehouse_for(spark, folder), [*wanted, wanted[0]], match).collect()
+        assert {tuple(r) for r in found} == {(i, len(s & set(wanted))) for i, s in lists.items() if len(s & set(wanted)) >= fits}
+
+
+def test_absent_counters_get_their_defaults(spark, data_root, tmp_path):
+    path = f"{data_root}/sf0.001/job_postings.parquet"
+    spark.read.parquet(path).drop("job_count", "skill_count", "benefit_count").write.parquet(f"{tmp_path}/feed")
+    rows = feed.read_postings(spark, f"{tmp_path}/feed").select("job_count", "skill_count", "benefit_count").distinct().collect()
+    assert [tuple(r) for r in rows] == [(1, 0, 0)]
+    whole = feed.read_postings(spark, path).filter("job_count is null").count()
+    assert whole > 0
+
+
+def test_pay_questions_run_on_converted_salaries(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    converted = runs.convert_salaries(spark, folder)
+    known = converted.filter("min_yearly is not null and max_yearly is not null").count()
+    yearly = currency.with_yearly_salaries(warehouse_for(spark, folder), converted)
+    assert sum(r.salaried for r in salary.salary_by_country(yearly).collect()) == known > 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens import runs, schema
+from hirelens import schema
 from hirelens.operators import integrity
 from hirelens.session import fresh_folder
 from hirelens.sources import feed
@@ -41,7 +41,13 @@ def test_stopped_load_resumes_to_the_same_tables(spark, data_root, tmp_path, mon
     _resume(spark, postings, withdrawals, out)
 
     wh = load.streamed_warehouse(spark, out)
-    assert rows_of(wh.counts().collect()) == rows_of(runs.stream_load_warehouse(spark, folder).collect())
+    whole = fresh_folder(spark, "load")
+    _resume(spark, feed.table_path(folder, feed.POSTINGS), feed.table_path(folder, feed.WITHDRAWALS), whole)
+    at_once = load.streamed_warehouse(spark, whole)
+    for name in schema.WAREHOUSE_TABLES:
+        # Ids tell which batch brought a row; everything else must agree.
+        kept = [c for c in at_once[name].columns if not c.endswith("_id") or c in ("source_job_id", "time_id")]
+        assert rows_of(wh[name].select(*kept).collect()) == rows_of(at_once[name].select(*kept).collect()), name
     assert integrity.orphan_references(wh).count() == 0
     assert integrity.duplicate_keys(wh).filter("surplus_rows > 0").count() == 0
     rejected = ingest.conformed_stream(raw).select(F.explode("reasons")).count()
