@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.context import warehouse_for
-from hirelens.operators import append, currency, history, integrity, maintenance, variants
+from hirelens.operators import append, currency, history, integrity, maintenance, mentions, variants
 from hirelens.operators import validate as V
 from hirelens.plans import (alerts, demand, lookups, market_cube, matching, model, pay_gaps, salary, seasons, skill_sets, skills,
                             trends)
@@ -468,6 +468,11 @@ def match_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.match_saved_searches(V.valid_postings(_raw(spark, data_dir)), searches)
 
 
+def skills_from_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return mentions.skills_from_descriptions(raw, V.valid_postings(raw), warehouse_for(spark, data_dir)["dim_skill"])
+
+
 def build_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history as a table and read it back."""
     path = fresh_folder(spark, "company_history")

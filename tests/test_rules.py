@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import ahocorasick
 from pyspark.sql import functions as F
 
 from hirelens import schema
 from hirelens.operators import validate as V
 from hirelens.operators.keys import number_rows
+from hirelens.operators.mentions import names_in
 from hirelens.warehouse import build_in_memory
 
 BASE = dict(
@@ -103,3 +105,14 @@ def test_null_role_is_one_member_per_title(spark):
     fact = wh["fact_job_posting"].collect()
     assert len(fact) == 3 and len({r.fact_job_id for r in fact}) == 3
     assert len({r.job_id for r in fact if r.source_job_id in (1, 2)}) == 1
+
+
+def test_names_are_found_as_whole_words():
+    names = ahocorasick.Automaton()
+    for name in ("sql", "sql server", "c++", "c", "é"):
+        names.add_word(name, name)
+    names.make_automaton()
+    # Sentences made up for the test; longer names and signs must not hide shorter names.
+    assert names_in("sql server, c++ (c).", names) == {"sql", "sql server", "c++", "c"}
+    assert names_in("mysql sql2 cé éc", names) == set()
+    assert names_in("é", names) == {"é"}
