@@ -102,3 +102,14 @@ def test_pay_questions_run_on_converted_salaries(spark, data_root):
     known = converted.filter("min_yearly is not null and max_yearly is not null").count()
     yearly = currency.with_yearly_salaries(warehouse_for(spark, folder), converted)
     assert sum(r.salaried for r in salary.salary_by_country(yearly).collect()) == known > 0
+
+
+def test_a_changed_feed_on_remote_storage_is_loaded_again(spark, data_root, tmp_path):
+    # Python can't open a path with a scheme, as on remote storage.
+    raw = spark.read.parquet(f"{data_root}/sf0.001/job_postings.parquet")
+    path = f"file:{tmp_path}/job_postings.parquet"
+    raw.filter("source_job_id % 2 = 0").write.parquet(path)
+    first = warehouse_for(spark, f"file:{tmp_path}")
+    assert warehouse_for(spark, f"file:{tmp_path}") is first
+    raw.filter("source_job_id % 2 = 1").write.mode("append").parquet(path)
+    assert warehouse_for(spark, f"file:{tmp_path}")["fact_job_posting"].count() > first["fact_job_posting"].count()
