@@ -52,6 +52,15 @@ def row_reasons(min_value: Column, max_value: Column) -> Column:
     return F.array_compact(F.array(*reasons))
 
 
+def version_hash() -> Column:
+    """A hash that tells apart different rows of one posting and arrival, the description given by its digest.
+
+    Values are hashed with their names, so a value that moves to another column counts as a change.
+    """
+    named = F.struct(*[c for c in RAW_COLUMNS if c not in ("source_job_id", "ingested_at")], "description_digest")
+    return F.xxhash64(F.to_json(named))
+
+
 def distinct_versions(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per distinct raw row (of each ``within``), with its number of copies.
 
@@ -62,19 +71,23 @@ def distinct_versions(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def conformed_versions(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Distinct versions with their conformed values and the rules that each breaks by itself."""
+    min_value = C.salary_value(F.col("min_salary"))
+    max_value = C.salary_value(F.col("max_salary"))
+    return (distinct_versions(raw, within)
+            .withColumn("reasons", row_reasons(min_value, max_value))
+            .withColumn("min_salary_value", min_value)
+            .withColumn("max_salary_value", max_value))
+
+
 def checked_versions(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Distinct versions with their conformed values, reasons and number of sibling versions.
+    """Conformed versions, accepted if they break no rule and have no sibling versions.
 
     ``within`` names columns that tell batches apart, each of which is judged on its own.
     """
-    versions = distinct_versions(raw, within)
-    min_value = C.salary_value(F.col("min_salary"))
-    max_value = C.salary_value(F.col("max_salary"))
     by_id = Window.partitionBy(*within, "source_job_id")
-    return (versions
-            .withColumn("reasons", row_reasons(min_value, max_value))
-            .withColumn("min_salary_value", min_value)
-            .withColumn("max_salary_value", max_value)
+    return (conformed_versions(raw, within)
             .withColumn("versions", F.count(F.lit(1)).over(by_id))
             .withColumn("accepted", (F.col("versions") == 1) & (F.size("reasons") == 0)))
 

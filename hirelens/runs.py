@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.context import warehouse_for
-from hirelens.operators import append, currency, history, integrity, maintenance, mentions, variants
+from hirelens.operators import append, currency, history, integrity, maintenance, mentions, updates, variants
 from hirelens.operators import validate as V
 from hirelens.plans import (alerts, demand, lookups, market_cube, matching, model, pay_gaps, salary, seasons, skill_sets, skills,
                             trends)
@@ -455,6 +455,16 @@ def append_postings_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return append.loaded_postings(spark, root)
 
 
+def update_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the feed in two parts, the last year of arrivals after all others, and read the current postings."""
+    root, raw = fresh_folder(spark, "updated"), _raw(spark, data_dir)
+    year = F.year("ingested_at")
+    last = raw.agg(F.max(year)).first()[0]
+    updates.apply_delivery(raw.filter(year < last), root, "earlier years")
+    updates.apply_delivery(raw.filter(year == last), root, "last year")
+    return updates.current_postings(spark, root).select(*updates.HISTORY, *updates.SHOWN)
+
+
 def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed in monthly batches, merge their files and count rows and files per table."""
     root, merged = fresh_folder(spark, "monthly"), fresh_folder(spark, "merged_months")

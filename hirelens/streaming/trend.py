@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirelens.functions import columns as C
-from hirelens.operators.validate import RAW_COLUMNS
+from hirelens.operators.validate import version_hash
 from hirelens.streaming import ingest
 
 FIGURES = "country string, month int, postings long, jobs long"
@@ -63,7 +63,7 @@ def events(postings: DataFrame, withdrawals: DataFrame) -> DataFrame:
     valid = ingest.conformed_stream(postings).filter(F.size("reasons") == 0)
     arrivals = valid.select(
         "source_job_id", F.unix_micros("ingested_at").cast("string").alias("at"),
-        F.xxhash64(*RAW_COLUMNS, "description_digest").cast("string").alias("row"), "country",
+        version_hash().cast("string").alias("row"), "country",
         (F.year("posted_date") * 12 + F.month("posted_date") - 1).cast("string").alias("month"),
         C.jobs(F.col("job_count")).cast("string").alias("jobs"))
     nothing = [F.lit(None).cast("string").alias(c) for c in ("row", "country", "month", "jobs")]
