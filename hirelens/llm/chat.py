@@ -30,8 +30,6 @@ HISTORY = 512
 OPEN, CLOSE = "<turn ", "</turn>\n"
 # Windows handed over at once.
 _ROWS = 256
-# Tokens that the markers and the role of a turn may take.
-_FRAME = 8
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _ROLE = re.compile(r"(?:[^\\>]|\\.)*", re.DOTALL)
 
@@ -134,10 +132,11 @@ _SCHEMA = ("conv_id long, window int, text string, repeated_chars long, "
 
 def _count_tokens(path: str):
     @F.pandas_udf("int")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         tokenizer = word_tokenizer(path)
-        for texts in batches:
-            yield texts.map(lambda t: len(tokenizer.encode(t)) + _FRAME).astype("int32")
+        for roles, texts in batches:
+            # A turn counts as it is written, with its markers and escapes.
+            yield pd.Series([len(tokenizer.encode(write_turn(r, t)[0])) for r, t in zip(roles, texts, strict=True)], dtype="int32")
 
     return run
 
@@ -161,7 +160,7 @@ def format_chats(turns: DataFrame, tokenizer: str | None = None, budget: int = B
     rows = (turns.filter("conv_id is not null")
             .select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("tokens", _count_tokens(path)("text")))
+            .withColumn("tokens", _count_tokens(path)("role", "text")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stream = _conversations(batches)
