@@ -3,13 +3,13 @@
 Everything here is a DataFrame expression. Texts are compared as lower-case words, a word
 being a run of letters and digits, in shingles of five words.
 
-1. A window can only be similar to an item if most of its shingles belong to the item, so
-   documents are joined with the items' shingles and pairs with too few hits end here. The
-   bound follows from the similarity, so no pair is lost.
-2. Every item-sized window that can still reach the similarity gets a SimHash.
-3. A multi-index search compares fingerprints: 64 bits are cut into radius // 2 + 1
-   blocks, so two fingerprints within the radius agree in one of them up to one bit.
-   Windows look up each block's value, items offer each value and its one-bit variants.
+1. A window can only be similar to an item if most of its shingles belong to that item, so
+   places without enough shingles of any one item are passed over. The bound follows from
+   the similarity, so no pair is lost.
+2. Every item-sized window that is left gets a SimHash.
+3. A multi-index search finds the items of each window by fingerprint: 64 bits are cut into
+   radius // 2 + 1 blocks, so two fingerprints within the radius agree in one of them up to
+   one bit. Windows look up each block's value, items offer each value and its one-bit variants.
 4. The weighted Jaccard similarity, a repeated shingle weighing as often as it occurs,
    decides.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.session import work_root
+from hirelens.session import fresh_folder
 
 SHINGLE_WORDS = 5
 # Item shingles up to this many rows (16 bytes each) are broadcast; more are joined by shuffle.
@@ -81,7 +81,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radiu
     than the item is compared whole. Rows without an id are left out. Repeated rows give one
     result. Other columns are ignored.
     """
-    work_root(docs.sparkSession)
+    found_path = fresh_folder(docs.sparkSession, "windows")
     rows = (docs.filter(F.col(id_col).isNotNull())
             .select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")))
     bench = (items.filter("item_id is not null").select("item_id", shingles("text").alias("item_hashes"))
@@ -101,20 +101,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radiu
     begins = F.array_distinct(F.flatten(F.transform("hits", lambda at: F.transform(slack, lambda s: F.greatest(
         F.lit(0), F.least(at - s, F.col("n_doc") - F.col("n_window")))))))
     inside = F.size(F.filter("hits", lambda at: (at >= F.col("start")) & (at < F.col("start") + F.col("n_window"))))
-    window = F.struct("item_id", "n_item", "n_window", "start")
-    starts = (hits.withColumn("start", F.explode(begins)).filter(inside >= F.col("needed"))
-              .groupBy(*_DOC).agg(F.collect_list(window).alias("windows")))
+    # Written, so that Spark knows how few they are and can spare the texts a shuffle.
+    (hits.withColumn("start", F.explode(begins)).filter(inside >= F.col("needed"))
+     .groupBy(*_DOC).agg(F.collect_set(F.struct("n_item", "n_window", "start")).alias("windows")).write.parquet(found_path))
+    starts = docs.sparkSession.read.parquet(found_path)
     # Written out, so that the expressions below read the hashes instead of making them again.
     windows = (rows.join(starts, _DOC).select(*_DOC, shingles("text").alias("all"), "windows")
                .select(*_DOC, "all", F.explode("windows").alias("w")).select(*_DOC, "all", "w.*")
-               .select(*_DOC, "item_id", "n_item", "n_window", "start",
+               .select(*_DOC, "n_item", "n_window", "start",
                        F.slice("all", F.col("start") + 1, F.col("n_window")).alias("hashes"))
                .checkpoint().withColumn("fp", simhash("hashes")))
-    offered = (bench.select("item_id", simhash("item_hashes").alias("item_fp"))
-               .select("item_id", "item_fp", _block_values("item_fp", radius, variants=True).alias("key")))
+    offered = (bench.select("item_id", "n_item", simhash("item_hashes").alias("item_fp"))
+               .select("item_id", "n_item", "item_fp", _block_values("item_fp", radius, variants=True).alias("key")))
     window_key = [*_DOC, "item_id", "start"]
     close = (windows.select("*", _block_values("fp", radius, variants=False).alias("key"))
-             .join(offered, ["item_id", "key"])
+             .join(offered, ["n_item", "key"])
              .filter(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
              .dropDuplicates(window_key))
     shared = (close.select(*window_key, "n_window", F.explode("hashes").alias("hash"))
