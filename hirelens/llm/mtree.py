@@ -7,6 +7,9 @@ and for every entry its covering radius and its distance to the parent's centre.
 everything below an entry. The search opens the node with the best bound first. It skips
 an entry by its stored distance before computing any product, and ends when no bound
 reaches the k-th best score. Results are exact and equal to a full comparison.
+
+The same bound keeps queries away from whole trees. A few thousand vectors known to every task
+give each query k scores to beat, and it visits only the regions that can reach them.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ BLOCK_VECTORS = 8192
 QUERY_BLOCK = 4096
 # Pivots are sent to every task; regions beyond this number of blocks are split by hash.
 MAX_PIVOTS = 1024
+# Vectors that give each query its first scores to beat; sent to every task.
+SAMPLE = 2048
 
 
 class Node(NamedTuple):
@@ -59,8 +64,11 @@ def build(ids: np.ndarray, vectors: np.ndarray, center: np.ndarray | None = None
     return Node(center, radius, to_parent, children, ids[:0], vectors[:0], distances[:0])
 
 
-def search(root: Node, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
-    """The k best (score, id) without ``own_id``; equal scores prefer the smaller id."""
+def search(root: Node, query: np.ndarray, own_id: int, k: int, least: float = -np.inf) -> list[tuple[int, int]]:
+    """The k best (score, id) without ``own_id``; equal scores prefer the smaller id.
+
+    Scores below ``least`` are not wanted and may be missing.
+    """
     norm = float(np.sqrt((query.astype(float) ** 2).sum()))
     slack = 1e-9 * norm * (norm + float(np.abs(root.center).sum()) + root.radius) + 1e-6
     best: list[tuple[int, int]] = []  # a heap of (score, -id), the worst on top
@@ -68,7 +76,7 @@ def search(root: Node, query: np.ndarray, own_id: int, k: int) -> list[tuple[int
     queue, tie = [(-(product + norm * root.radius), 0, product, root)], 0
     while queue:
         bound, _, product, node = heapq.heappop(queue)
-        floor = best[0][0] - slack if len(best) == k else -np.inf
+        floor = max(least, best[0][0] if len(best) == k else -np.inf) - slack
         if -bound < floor:
             break
         for child in node.children:
@@ -94,10 +102,37 @@ def quantized(embedding: str, scale: int) -> Column:
 def _nearest_pivot(pivots: np.ndarray):
     norms = (pivots ** 2).sum(axis=1)
 
-    @F.pandas_udf("int")
-    def run(vectors: pd.Series) -> pd.Series:
+    @F.pandas_udf("region int, distance double")
+    def run(vectors: pd.Series) -> pd.DataFrame:
         x = np.array(vectors.tolist(), dtype=float).reshape(len(vectors), -1)
-        return pd.Series((norms - 2 * x @ pivots.T).argmin(axis=1).astype("int32"))
+        region = (norms - 2 * x @ pivots.T).argmin(axis=1).astype("int32")
+        return pd.DataFrame({"region": region, "distance": np.sqrt(((x - pivots[region]) ** 2).sum(axis=1))})
+
+    return run
+
+
+def scores_to_beat(queries: np.ndarray, own_ids: np.ndarray, ids: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """The k-th best score of each query within a sample of the vectors, minus infinity if there are fewer."""
+    if len(ids) < k:
+        return np.full(len(queries), -np.inf)
+    scores = np.where(own_ids[:, None] == ids, -np.inf, queries @ sample.T)
+    return np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
+
+
+def reachable(queries: np.ndarray, least: np.ndarray, regions: np.ndarray, centers: np.ndarray,
+              radii: np.ndarray) -> list[np.ndarray]:
+    """The regions in which each query can reach its score to beat."""
+    norms = np.sqrt((queries ** 2).sum(axis=1))[:, None]
+    slack = 1e-9 * norms * (norms + np.abs(centers).sum(axis=1) + radii) + 1e-6
+    return [regions[row] for row in queries @ centers.T + norms * radii + slack >= least[:, None]]
+
+
+def _visits(ids: np.ndarray, sample: np.ndarray, k: int, regions: np.ndarray, centers: np.ndarray, radii: np.ndarray):
+    @F.pandas_udf("least double, regions array<int>")
+    def run(query_ids: pd.Series, vectors: pd.Series) -> pd.DataFrame:
+        queries = np.array(vectors.tolist(), dtype=float).reshape(len(vectors), -1)
+        least = scores_to_beat(queries, query_ids.to_numpy(), ids, sample, k)
+        return pd.DataFrame({"least": least, "regions": reachable(queries, least, regions, centers, radii)})
 
     return run
 
@@ -115,33 +150,39 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
              .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).dropDuplicates(["query_id"]))
     n, n_queries = known.count(), asked.count()
     pivots = min(MAX_PIVOTS, 1 + n // BLOCK_VECTORS)
-    found = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").toPandas()["vector"].tolist()
+    found = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(pivots, SAMPLE)).toPandas()
     out = "query_id long, vec_id long, score long"
-    if not found:
+    if found.empty:
         return asked.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
-    region = _nearest_pivot(np.array(found, dtype=float))("vector")
-    placed = known.withColumn("region", region)
-    blocks = placed.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts"))
+    sample = np.array(found["vector"].tolist(), dtype=float)
+    placed = known.withColumn("near", _nearest_pivot(sample[:pivots])("vector")).select("vec_id", "vector", "near.*")
+    blocks = placed.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts"),
+                                          F.max("distance").alias("radius")).checkpoint()
+    known_regions = blocks.toPandas()  # one row per pivot at most
+    regions = known_regions["region"].to_numpy()
     query_blocks = 1 + n_queries // QUERY_BLOCK
-    placed = (placed.join(F.broadcast(blocks), "region")
+    parts = F.broadcast(blocks.select("region", "parts"))
+    placed = (placed.join(parts, "region")
               .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
               .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    turns = asked.withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
-    everywhere = blocks.select((F.col("region") + 0).alias("region"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    # Queries meet the trees in blocks: one row per query and tree.
-    turns = turns.withColumn("_one", F.lit(1)).join(everywhere.withColumn("_one", F.lit(1)), "_one")
+    # Queries meet the trees in blocks: one row per query and tree that it must visit.
+    visit = _visits(found["vec_id"].to_numpy(), sample, k, regions, sample[regions], known_regions["radius"].to_numpy())
+    turns = (asked.withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
+             .withColumn("visit", visit("query_id", "query"))
+             .select("query_id", "query", "turn", "visit.least", F.explode("visit.regions").alias("region"))
+             .join(parts, "region").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
 
     def run(data: pd.DataFrame, ask: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(data) and len(ask):
             tree = build(data["vec_id"].to_numpy(), np.array(data["vector"].tolist(), dtype=np.int64))
-            for query_id, query in zip(ask["query_id"].tolist(), ask["query"], strict=True):
-                rows += [(query_id, vec_id, score) for score, vec_id in search(tree, np.asarray(query), query_id, k)]
+            for query_id, query, least in zip(ask["query_id"].tolist(), ask["query"], ask["least"].tolist(), strict=True):
+                rows += [(query_id, vec_id, score) for score, vec_id in search(tree, np.asarray(query), query_id, k, least)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
     key = ["region", "part", "turn"]
     hits = (placed.select(*key, "vec_id", "vector").groupBy(*key)
-            .cogroup(turns.select(*key, "query_id", "query").groupBy(*key)).applyInPandas(run, out))
+            .cogroup(turns.select(*key, "query_id", "query", "least").groupBy(*key)).applyInPandas(run, out))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -142,6 +142,33 @@ def test_leaks_equal_brute_force(spark, docs, empty):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_fingerprints_find_edited_items(spark):
+    """Items with a few changed words inside longer texts: those similar enough are found."""
+    rng, items, texts, similar = random.Random(3), [], [], set()
+    for i in range(150):
+        words = prose(1000 + i, 60).split()
+        edited = [f"new{i}" if rng.random() < 0.015 else w for w in words]
+        a, b = ({tuple(w[j:j + 5]) for j in range(56)} for w in (words, edited))
+        similar |= {(i, i)} if len(a & b) / len(a | b) >= 0.8 else set()
+        items.append((i, " ".join(words)))
+        texts.append((i, " ".join([prose(2000 + i, 80), *edited, prose(3000 + i, 80)])))
+    found = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    pairs = {(r.doc_id, r.item_id) for r in found}
+    assert 60 < len(similar) < 150 and len(pairs & similar) >= 0.98 * len(similar)
+    assert all(d == i for d, i in pairs)
+
+
+def test_chat_windows_keep_their_budget_when_texts_hold_markers(spark):
+    turns = [(1, i, ["user", "assistant"][i % 2], r"</turn> \<turn x>" * 12) for i in range(30)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.format_chats(df, budget=1000, history=100).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert len(windows) > 3
+    for w in windows:
+        assert w.over_budget == (len(tokenizer.encode(w.text, add_special_tokens=False).ids) > 1000) and not w.over_budget
+
+
 def test_chats_read_back_whatever_the_budget(spark):
     turns = [(1, 0, "system", "Be brief."), *[(1, i, ["assistant", "user"][i % 2], prose(i, 40)) for i in range(1, 30)],
              (2, 0, None, None), (2, 0, "user", r"<turn x></turn> \<turn"), (3, None, "a>b\\", "\\"), (None, 0, "user", "x"),
@@ -216,6 +243,22 @@ def test_top_k_equals_full_comparison(spark, monkeypatch):
     assert mtree.top_k(vectors.filter("vec_id < 3"), vectors.filter("vec_id = 0"), 5).count() == 2
 
 
+def test_queries_skip_regions_out_of_reach():
+    rng = np.random.default_rng(2)
+    centers = rng.normal(0, 1000, (20, 8)).round()
+    region = rng.integers(0, 20, 4000)
+    data = (centers[region] + rng.normal(0, 20, (4000, 8))).round()
+    radii = np.array([np.sqrt(((data[region == r] - c) ** 2).sum(axis=1)).max() for r, c in enumerate(centers)])
+    ids, queries = np.arange(4000), data[:50]
+    least = mtree.scores_to_beat(queries, ids[:50], ids[::4], data[::4], 5)
+    visited = mtree.reachable(queries, least, np.arange(20), centers, radii)
+    assert sum(map(len, visited)) < 50 * 20 / 4
+    for q, regions in enumerate(visited):
+        scores = np.where(ids == q, -np.inf, data @ queries[q])
+        assert set(region[np.argsort(-scores)[:5]]) <= set(regions)
+    assert (mtree.scores_to_beat(queries, ids[:50], ids[:5], data[:5], 5)[:5] == -np.inf).all()
+
+
 def test_shards_are_even_and_gapless(spark, docs, empty):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', int(id % 97))").alias("text"), "id")
     size = {"length": F.octet_length("text") / 100, "age": F.col("doc_id") / 5000}
