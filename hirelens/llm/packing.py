@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +57,9 @@ def _tokenize(path: str, window: int, end_id: int):
         tokenizer = word_tokenizer(path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(tokenizer.encode(text), tokenizer.dtype.type(end_id))
+            tokens, ends = tokenizer.encode_all(pa.array(batch["text"], pa.string(), from_pandas=True))
+            for doc_id, begin, end in zip(batch["doc_id"], [0, *ends[:-1]], ends, strict=True):
+                ids = np.append(tokens[begin:end], tokenizer.dtype.type(end_id))
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     whole = len(piece) == window

@@ -7,6 +7,8 @@ import unicodedata
 from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Stretches a worker remembers before it forgets those not met since the last time.
@@ -43,11 +45,39 @@ class WordTokenizer(dict):
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
         self._older: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> np.ndarray:
+    def _forget(self) -> None:
         if len(self) > _MEMORY:
             self._older = dict(self)
             self.clear()
             self[""] = b""
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many texts in one array, and the place where each text ends.
+
+        Each distinct stretch is looked up once, however often the texts hold it.
+        """
+        self._forget()
+        parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        stretches = parts.flatten().dictionary_encode()
+        found = list(map(self._look_up, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        n = np.fromiter(map(len, found), np.int32, len(found)) // self.dtype.itemsize
+        held = stretches.indices.to_numpy()
+        size, begin = n[held], (np.cumsum(n, dtype=np.int32) - n)[held]
+        ends = np.cumsum(size, dtype=np.int64)
+        at = np.arange(size.sum(), dtype=np.int64) + np.repeat(begin - ends + size, size)
+        ids = np.frombuffer(b"".join(found), self.dtype)[at]
+        return ids, np.append(0, ends)[np.cumsum(pc.list_value_length(parts).to_numpy())]
+
+    def _look_up(self, chunk: str) -> bytes:
+        """The ids of a stretch; of letters with marks only the parts are remembered, which leaves room for words."""
+        letters = chunk.rstrip(_MARKS)
+        word = letters.lower()
+        if word.isalpha() and (letters.isascii() or word == letters and word in self):
+            return self[word] + self[chunk[len(letters):]] if word != chunk else self[word]
+        return self[chunk] if word == chunk else self.get(chunk) or self._encode(chunk)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        self._forget()
         return np.frombuffer(b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))), self.dtype)
 
     def __missing__(self, chunk: str) -> bytes:

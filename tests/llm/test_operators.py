@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -391,6 +392,24 @@ def test_word_encoding_equals_the_tokenizer():
         assert words.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_texts_encoded_together_cost_one_look_up_per_distinct_word(monkeypatch):
+    from hirelens.llm.tokens import WordTokenizer
+
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    looked_up = []
+    original = WordTokenizer._look_up
+    monkeypatch.setattr(WordTokenizer, "_look_up", lambda self, chunk: (looked_up.append(chunk), original(self, chunk))[1])
+    # Fragments made up to repeat words in many forms.
+    parts = ["Word", "word", "word,", "été", "ÉTÉ.", "don't", "it'", "',", "x'..", "\n", "Σσ", "3,", "", "漢字"]
+    picked = np.random.default_rng(3)
+    texts = [None, "", *(" ".join(picked.choice(parts, 30)) for _ in range(200))]
+    ids, ends = words.encode_all(pa.array(texts))
+    assert len(looked_up) == len(set(looked_up)) < 20
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text, begin, end in zip(texts, [0, *ends[:-1]], ends, strict=True):
+        assert ids[begin:end].tolist() == whole.encode(text or "", add_special_tokens=False).ids
+
+
 def test_ids_beside_a_null_id_stay_exact(spark):
     docs = spark.createDataFrame([((1 << 53) + 1, "a b c d"), (None, "e f g h")], "doc_id long, text string")
     found = simhash.near_duplicates(docs, shingle_words=4, radius=4)
