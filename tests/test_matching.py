@@ -10,6 +10,7 @@ from hirelens import runs
 from hirelens.context import warehouse_for
 from hirelens.operators import set_similarity as S
 from hirelens.plans import matching
+from hirelens.plans import measures as M
 from hirelens.sources import feed
 
 
@@ -50,3 +51,12 @@ def test_approximate_pairs_come_from_fewer_candidates(spark, data_root):
     assert approx <= exact and len(approx) >= 0.9 * len(exact)
     _, sets = matching._sets_by(warehouse_for(spark, folder), ["role"])
     assert (matching.banded_pairs(sets, ["role"], 0.5, 28, 3).count() < S.candidate_pairs(sets, ["role"], 0.5).count())
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sets_are_compared_without_moving_pairs(spark, data_root):
+    _, sets = matching._sets_by(warehouse_for(spark, f"{data_root}/sf0.001"), ["role"])
+    # Both sides are dealt by token once; the pairs that meet there are not dealt again.
+    plan = plan_of(S.similar_pairs(sets, ["role"], 0.5))
+    assert plan.count("Exchange hashpartitioning") == 2 and "BroadcastExchange" not in plan
