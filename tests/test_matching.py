@@ -60,3 +60,6 @@ def test_sets_are_compared_without_moving_pairs(spark, data_root):
     # Both sides are dealt by token once; the pairs that meet there are not dealt again.
     plan = plan_of(S.similar_pairs(sets, ["role"], 0.5))
     assert plan.count("Exchange hashpartitioning") == 2 and "BroadcastExchange" not in plan
+def test_sets_by_band_are_not_broadcast(spark, data_root):
+    _, sets = matching._sets_by(warehouse_for(spark, f"{data_root}/sf0.001"), ["role"])
+    assert "BroadcastExchange" not in plan_of(matching.banded_pairs(sets, ["role"], 0.5, 28, 3))
