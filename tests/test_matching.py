@@ -51,6 +51,8 @@ def test_approximate_pairs_come_from_fewer_candidates(spark, data_root):
     assert approx <= exact and len(approx) >= 0.9 * len(exact)
     _, sets = matching._sets_by(warehouse_for(spark, folder), ["role"])
     assert (matching.banded_pairs(sets, ["role"], 0.5, 28, 3).count() < S.candidate_pairs(sets, ["role"], 0.5).count())
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -60,6 +62,28 @@ def test_sets_are_compared_without_moving_pairs(spark, data_root):
     # Both sides are dealt by token once; the pairs that meet there are not dealt again.
     plan = plan_of(S.similar_pairs(sets, ["role"], 0.5))
     assert plan.count("Exchange hashpartitioning") == 2 and "BroadcastExchange" not in plan
+
+
 def test_sets_by_band_are_not_broadcast(spark, data_root):
     _, sets = matching._sets_by(warehouse_for(spark, f"{data_root}/sf0.001"), ["role"])
     assert "BroadcastExchange" not in plan_of(matching.banded_pairs(sets, ["role"], 0.5, 28, 3))
+
+
+def test_score_to_beat_is_just_below_the_nth_best(spark):
+    rng = random.Random(2)
+    rows = [(group, rng.random()) for group in range(3) for _ in range(50 * group + 5)]
+    scored = spark.createDataFrame(rows, "probe_id int, score double")
+    found = {r.probe_id: r.to_beat for r in M.score_to_beat(scored, 10, "probe_id").collect()}
+    best = {group: sorted((s for g, s in rows if g == group), reverse=True)[9] for group in (1, 2)}
+    assert found.keys() == best.keys() and all(0 <= best[g] - found[g] <= 1 / 200 + 1e-9 for g in best)
+
+
+def test_probes_move_only_postings_that_can_rank(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    wh = warehouse_for(spark, folder)
+    probes = feed.read_similarity_probes(spark, feed.table_path(folder, feed.SIMILARITY_PROBES))
+    posts = matching.stored_tokens(wh)
+    found = matching.probe_candidates(probes.join(posts, "source_job_id"), posts, F.col("size"), F.lit(0.0))
+    # Each posting is found once, although no step drops repeats.
+    assert "Aggregate" not in plan_of(found)
+    assert found.count() == found.select("probe_id", "other_job_id").distinct().count() > 0
