@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import glob
+import itertools
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from hirelens import runs
 from hirelens.context import warehouse_for
-from hirelens.operators import currency
+from hirelens.operators import currency, validate
 from hirelens.operators.graph import connected_components
-from hirelens.plans import demand, lookups, model, salary
+from hirelens.plans import demand, lookups, matching, model, salary, skill_sets
 from hirelens.sources import feed
 from hirelens.warehouse import load_warehouse, read_table, write_table
 
@@ -113,3 +115,14 @@ def test_a_changed_feed_on_remote_storage_is_loaded_again(spark, data_root, tmp_
     assert warehouse_for(spark, f"file:{tmp_path}") is first
     raw.filter("source_job_id % 2 = 1").write.mode("append").parquet(path)
     assert warehouse_for(spark, f"file:{tmp_path}")["fact_job_posting"].count() > first["fact_job_posting"].count()
+
+
+def test_postings_delivered_once_are_judged_where_they_are_read(spark, data_root):
+    raw = feed.read_postings(spark, f"{data_root}/sf0.001/job_postings.parquet").repartition(7, "company_name").localCheckpoint()
+    once = {r[0] for r in raw.groupBy("source_job_id").count().filter("count = 1").collect()}
+
+    def places(rows):
+        return {r[0]: r[1] for r in rows.select("source_job_id", F.spark_partition_id()).collect() if r[0] in once}
+
+    read = places(raw)
+    assert len(set(read.values())) > 1 and places(validate.checked_versions(raw)) == read
