@@ -126,3 +126,12 @@ def test_postings_delivered_once_are_judged_where_they_are_read(spark, data_root
 
     read = places(raw)
     assert len(set(read.values())) > 1 and places(validate.checked_versions(raw)) == read
+
+
+def test_market_requests_meet_postings_without_moving_their_pairs(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    wh = warehouse_for(spark, folder)
+    requests = feed.read_market_requests(spark, f"{folder}/market_requests.parquet")
+    plan = matching.recommend_markets(wh, requests)._jdf.queryExecution().optimizedPlan().toString()
+    # No group is formed per request and posting.
+    assert not [line for line in plan.splitlines() if "Aggregate [request_id" in line and "fact_job_id" in line]
