@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.plans.skills import posting_skill_lists
+from hirelens.session import stored
 from hirelens.warehouse import Warehouse
 
 CATEGORIES = ["qualification_name", "role", "work_type_name", "country", "industry", "years_band"]
@@ -26,7 +27,10 @@ MISSING = "<none>"
 
 
 def labelled_postings(wh: Warehouse) -> DataFrame:
-    """Valid postings with a midpoint, their features and whether they are held out."""
+    """Valid postings with a midpoint, their features and whether they are held out.
+
+    Stored, since fitting and scoring read them many times.
+    """
     p = wh.star("min_years", "qualification_name", "role", "work_type_name", "country", "industry")
     p = p.filter(F.col("avg_salary").isNotNull())
     lists = posting_skill_lists(wh)
@@ -34,13 +38,13 @@ def labelled_postings(wh: Warehouse) -> DataFrame:
         "skills", F.coalesce(F.col("skills"), F.array().cast("array<string>")))
     cats = {c: F.coalesce(F.col(c), F.lit(MISSING)) for c in CATEGORIES if c != "years_band"}
     cats["years_band"] = F.coalesce(F.col("min_years").cast("string"), F.lit(MISSING))
-    return p.select(
+    return stored(p.select(
         "source_job_id",
         F.col("avg_salary").cast("double").alias("label"),
         F.col("min_years").cast("double").alias("min_years"),
         *[v.alias(k) for k, v in cats.items()],
         "skills",
-        ((F.col("source_job_id") % 5) == 0).alias("held_out"))
+        ((F.col("source_job_id") % 5) == 0).alias("held_out")), "labelled_postings")
 
 
 # Ridge penalties tried on a split of the training postings (features are not standardized,

@@ -128,6 +128,11 @@ def test_postings_delivered_once_are_judged_where_they_are_read(spark, data_root
     assert len(set(read.values())) > 1 and places(validate.checked_versions(raw)) == read
 
 
+def test_labelled_postings_are_computed_once(spark, data_root):
+    data = model.labelled_postings(warehouse_for(spark, f"{data_root}/sf0.001"))
+    assert data.inputFiles() and all("labelled_postings" in path for path in data.inputFiles())
+
+
 def test_market_requests_meet_postings_without_moving_their_pairs(spark, data_root):
     folder = f"{data_root}/sf0.001"
     wh = warehouse_for(spark, folder)
