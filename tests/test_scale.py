@@ -140,3 +140,11 @@ def test_market_requests_meet_postings_without_moving_their_pairs(spark, data_ro
     plan = matching.recommend_markets(wh, requests)._jdf.queryExecution().optimizedPlan().toString()
     # No group is formed per request and posting.
     assert not [line for line in plan.splitlines() if "Aggregate [request_id" in line and "fact_job_id" in line]
+
+
+def test_frequent_sets_equal_counting_all_subsets(spark):
+    lists = [[1, 2, 3, 4], [1, 2, 3], [1, 2, 4], [2, 3, 4], [1, 2, 3, 4], [4], []] * 2
+    expected = Counter(s for items in lists for n in range(1, 5) for s in itertools.combinations(items, n))
+    found = skill_sets.frequent_sets(spark.createDataFrame([(x,) for x in lists], "rest array<int>"), 5)
+    rows = [(tuple(r["items"]), r.postings) for r in found.collect()]
+    assert sorted(rows) == sorted((s, n) for s, n in expected.items() if n >= 5)
