@@ -165,6 +165,8 @@ def keep_representatives(docs: DataFrame, groups: DataFrame, shingle_words: int
     def digits(texts: pd.Series) -> pd.Series:
         return pd.Series([f"{fingerprint(t, shingle_words):016x}" for t in texts], dtype=object)
 
+    # The result of a deterministic function would be checked for nulls before the join, for every text and not just those of repeated ids.
+    digits = digits.asNondeterministic()
     names = F.max((F.col("doc_id") == F.col("component_id")).cast("int")).alias("_names")
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("_copies"), names).filter("_names = 1")
     kept = (groups.filter("doc_id = component_id").groupBy("doc_id", "group")

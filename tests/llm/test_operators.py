@@ -414,3 +414,10 @@ def test_ids_beside_a_null_id_stay_exact(spark):
     docs = spark.createDataFrame([((1 << 53) + 1, "a b c d"), (None, "e f g h")], "doc_id long, text string")
     found = simhash.near_duplicates(docs, shingle_words=4, radius=4)
     assert {r.doc_id for r in found.select("doc_id").collect()} == {(1 << 53) + 1, None}
+
+
+def test_only_texts_of_repeated_ids_are_fingerprinted_again(spark):
+    docs = spark.createDataFrame([(i, f"a text of few words {i}") for i in range(9)], "doc_id long, text string")
+    kept = simhash.keep_representatives(docs, simhash.near_duplicates(docs))
+    # Once after the join that picks them, and not before it for all texts.
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
