@@ -2,7 +2,8 @@
 
 Deletions never modify files in place: the surviving rows are written to a new
 folder and the caller switches to it. Deleting postings cascades to both bridges
-through anti-joins on the integer posting key; deleting dimension members is
+through anti-joins on the integer posting key. Only the keys of deleted postings are
+moved: the rows of a stored warehouse are filtered and written where they are read. Deleting dimension members is
 refused per dimension while any requested member is still referenced.
 """
 
@@ -11,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.operators.validate import broadcast_if_few
 from hirelens.schema import NAME_DIMENSIONS
+from hirelens.session import stored
 from hirelens.warehouse import Warehouse, read_table, write_table
 
 POSTING_TABLES = ["fact_job_posting", "bridge_job_skill", "bridge_job_benefit"]
@@ -19,7 +22,7 @@ POSTING_TABLES = ["fact_job_posting", "bridge_job_skill", "bridge_job_benefit"]
 
 def withdrawn_keys(wh: Warehouse, withdrawals: DataFrame) -> DataFrame:
     """fact_job_id of every valid posting named by at least one withdrawal."""
-    named = withdrawals.select("source_job_id").distinct()
+    named = broadcast_if_few(withdrawals.select("source_job_id").distinct())
     return wh["fact_job_posting"].join(named, "source_job_id", "left_semi").select("fact_job_id")
 
 
@@ -35,10 +38,10 @@ def withdraw_postings(wh: Warehouse, withdrawals: DataFrame, out_path: str) -> t
     table with rows removed and rows remaining.
     """
     spark = wh.spark
-    kept = delete_postings(wh, withdrawn_keys(wh, withdrawals))
+    kept = delete_postings(wh, broadcast_if_few(stored(withdrawn_keys(wh, withdrawals), "withdrawn_keys")))
     tables = {}
     for t in POSTING_TABLES:
-        write_table(kept[t], out_path, t)
+        write_table(kept[t], out_path, t, dealt=wh.path is not None)
         tables[t] = read_table(spark, out_path, t)
     updated = wh.replace(**tables)
     parts = []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelens import runs
 from hirelens.context import warehouse_for
-from hirelens.operators import currency, validate
+from hirelens.operators import currency, maintenance, validate
 from hirelens.operators.graph import connected_components
 from hirelens.plans import demand, lookups, matching, model, salary, skill_sets
 from hirelens.sources import feed
@@ -128,6 +128,24 @@ def test_postings_delivered_once_are_judged_where_they_are_read(spark, data_root
     assert len(set(read.values())) > 1 and places(validate.checked_versions(raw)) == read
 
 
+def test_withdrawals_leave_remaining_rows_where_they_are_read(spark, data_root, tmp_path, monkeypatch):
+    written = {}
+
+    def write(df, root, name, **options):
+        path = write_table(df, root, name, **options)
+        written[name] = df._jdf.queryExecution().executedPlan().toString(), options
+        return path
+
+    monkeypatch.setattr(maintenance, "write_table", write)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        runs.withdraw_postings(spark, f"{data_root}/sf0.001")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert set(written) == set(maintenance.POSTING_TABLES)
+    assert all("Exchange hashpartitioning" not in plan and options == {"dealt": True} for plan, options in written.values())
+
+
 def test_labelled_postings_are_computed_once(spark, data_root):
     data = model.labelled_postings(warehouse_for(spark, f"{data_root}/sf0.001"))
     assert data.inputFiles() and all("labelled_postings" in path for path in data.inputFiles())
