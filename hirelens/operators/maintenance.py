@@ -97,7 +97,7 @@ def plan_member_removals(wh: Warehouse, removals: DataFrame) -> DataFrame:
 def remove_dimension_members(wh: Warehouse, removals: DataFrame, out_path: str) -> tuple[Warehouse, DataFrame]:
     """Apply removal requests; write the six updated dimensions to ``out_path``."""
     spark = wh.spark
-    decided = plan_member_removals(wh, removals)
+    decided = stored(plan_member_removals(wh, removals), "decided_removals")
     gone = decided.filter(F.col("outcome") == "removed").select("dimension", "member_id")
     tables = {}
     for dimension, (table, id_col, _) in NAME_DIMENSIONS.items():

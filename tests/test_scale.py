@@ -146,6 +146,12 @@ def test_withdrawals_leave_remaining_rows_where_they_are_read(spark, data_root,
     assert all("Exchange hashpartitioning" not in plan and options == {"dealt": True} for plan, options in written.values())
 
 
+def test_removal_requests_are_decided_once(spark, data_root):
+    """The answer reads what was decided before the dimensions were written."""
+    decided = runs.remove_dimension_members(spark, f"{data_root}/sf0.001")
+    assert all("decided_removals" in f for f in decided.inputFiles())
+
+
 def test_labelled_postings_are_computed_once(spark, data_root):
     data = model.labelled_postings(warehouse_for(spark, f"{data_root}/sf0.001"))
     assert data.inputFiles() and all("labelled_postings" in path for path in data.inputFiles())
