@@ -11,12 +11,40 @@ per round reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.session import work_root
 
 
+def _joining(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    above = {}
+
+    def top(vertex: int) -> int:
+        while (up := above.get(vertex, vertex)) != vertex:
+            above[vertex] = vertex = above.get(up, up)
+        return vertex
+
+    for batch in batches:
+        joins = []
+        for src, dst in zip(batch["src"].tolist(), batch["dst"].tolist()):
+            a, b = top(src), top(dst)
+            joins.append(a != b)
+            above[a] = b
+        yield batch[joins]
+
+
+def joining_edges(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, without those whose ends are connected by earlier edges of the same task.
+
+    A dense group has far more edges than vertices; fewer than its vertices remain in each task.
+    """
+    return edges.select("src", "dst").mapInPandas(_joining, edges.select("src", "dst").schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirelens import runs
 from hirelens.context import warehouse_for
 from hirelens.operators import currency, maintenance, validate
-from hirelens.operators.graph import connected_components
+from hirelens.operators.graph import connected_components, joining_edges
 from hirelens.plans import demand, lookups, matching, model, salary, skill_sets
 from hirelens.sources import feed
 from hirelens.warehouse import load_warehouse, read_table, write_table
@@ -24,6 +24,15 @@ def test_a_long_path_is_one_component(spark):
     assert found.filter("component = 0").count() == 1001 and found.filter("id = component").count() == 5
 
 
+def test_a_dense_group_keeps_few_edges(spark):
+    edges = spark.createDataFrame(list(itertools.combinations(range(60), 2)) + [(100, 101), (101, 100), (7, 7)], "src long, dst long")
+    few = joining_edges(edges.coalesce(1))
+    assert few.count() == 59 + 1
+    vertices = spark.createDataFrame([(i,) for i in [*range(60), 100, 101, 200]], "id long")
+    assert {tuple(r) for r in connected_components(vertices, few).collect()} == {
+        *((i, 0) for i in range(60)), (100, 100), (101, 100), (200, 200)}
+
+
 def test_a_dominant_year_is_written_by_several_tasks(spark, data_root, tmp_path):
     fact = warehouse_for(spark, f"{data_root}/sf0.001")["fact_job_posting"]
     one_year = fact.withColumn("time_id", 20240101 + F.col("fact_job_id").cast("int") % 28).drop("posting_year")
