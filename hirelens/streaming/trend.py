@@ -1,6 +1,8 @@
 """Monthly hiring per country, kept current while postings and withdrawals arrive.
 
-Both streams meet in one state per posting: its earliest valid arrival and its latest withdrawal.
+Both streams meet in what is known of each posting: its earliest valid arrival and its latest withdrawal.
+Postings are kept in a fixed number of lists, each of which is one state, so that the calls of Python in a
+micro-batch do not grow with its postings.
 When an event changes where a posting counts, only the change is passed on: one less where it
 counted before, one more where it counts now. Each micro-batch adds its changes to the stored figures,
 a table of countries and months, and never looks at older postings again.
@@ -8,6 +10,7 @@ a table of countries and months, and never looks at older postings again.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -22,8 +25,10 @@ from hirelens.operators.validate import version_hash
 from hirelens.streaming import ingest
 
 FIGURES = "country string, month int, postings long, jobs long"
+# A list is rewritten whenever one of its postings changes: fewer lists would write more in small batches.
+LISTS = 16_384
+_STATE = "postings string"
 # Earliest arrival, its row's hash, whether another row shares it, its cell, and the latest withdrawal.
-_STATE = "arrived long, row long, disputed boolean, country string, month int, jobs long, withdrawn long"
 _NEW = (None, None, False, None, None, None, None)
 
 
@@ -45,29 +50,32 @@ def after_event(state: tuple, at: int, row: int | None, cell: tuple) -> tuple:
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
-    state = before = group.get if group.exists else _NEW
+    known = json.loads(group.get[0]) if group.exists else {}
+    before = {}
     for batch in batches:
         # Numbers arrive as text, since pandas has no whole numbers beside missing ones.
-        for at, row, country, month, jobs in batch[["at", "row", "country", "month", "jobs"]].itertuples(index=False):
-            posted = row is not None
-            state = after_event(state, int(at), int(row) if posted else None, (country, int(month), int(jobs)) if posted else ())
-    group.update(tuple(state))
-    old, new = counted_cell(tuple(before)), counted_cell(tuple(state))
-    if old != new:
-        rows = [(c[0], c[1], sign, sign * c[2]) for c, sign in ((old, -1), (new, 1)) if c is not None]
+        for posting, at, row, country, month, jobs in zip(*(batch[c] for c in ("posting", "at", "row", "country", "month", "jobs"))):
+            state, posted = known.get(posting, _NEW), row is not None
+            before.setdefault(posting, state)
+            known[posting] = after_event(state, int(at), int(row) if posted else None, (country, int(month), int(jobs)) if posted else ())
+    group.update((json.dumps(known, separators=(",", ":")),))
+    moves = [(counted_cell(state), counted_cell(known[posting])) for posting, state in before.items()]
+    rows = [(c[0], c[1], sign, sign * c[2]) for old, new in moves if old != new for c, sign in ((old, -1), (new, 1)) if c is not None]
+    if rows:
         yield pd.DataFrame(rows, columns=["country", "month", "postings", "jobs"])
 
 
 def events(postings: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Valid arrivals and withdrawals as one stream."""
     valid = ingest.conformed_stream(postings).filter(F.size("reasons") == 0)
+    posting = F.col("source_job_id").cast("string").alias("posting")
     arrivals = valid.select(
-        "source_job_id", F.unix_micros("ingested_at").cast("string").alias("at"),
+        posting, F.unix_micros("ingested_at").cast("string").alias("at"),
         version_hash().cast("string").alias("row"), "country",
         (F.year("posted_date") * 12 + F.month("posted_date") - 1).cast("string").alias("month"),
         C.jobs(F.col("job_count")).cast("string").alias("jobs"))
     nothing = [F.lit(None).cast("string").alias(c) for c in ("row", "country", "month", "jobs")]
-    return arrivals.unionByName(withdrawals.select("source_job_id", F.unix_micros("withdrawn_at").cast("string").alias("at"), *nothing))
+    return arrivals.unionByName(withdrawals.select(posting, F.unix_micros("withdrawn_at").cast("string").alias("at"), *nothing))
 
 
 def _stored(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -95,7 +103,8 @@ def _add_changes(path: str) -> Callable[[DataFrame, int], None]:
 
 def follow_hiring(postings: DataFrame, withdrawals: DataFrame, out_path: str, available_now: bool = True) -> None:
     """Run (or resume) the trend over both streams; state and figures live below ``out_path``."""
-    changes = events(postings, withdrawals).groupBy("source_job_id").applyInPandasWithState(
+    listed = events(postings, withdrawals).withColumn("list", F.pmod(F.xxhash64("posting"), F.lit(LISTS)))
+    changes = listed.groupBy("list").applyInPandasWithState(
         _changes, FIGURES, _STATE, "update", GroupStateTimeout.NoTimeout)
     ingest.await_queries(ingest.start_query(changes, _add_changes(f"{out_path}/figures"), f"{out_path}/_checkpoint/trend",
                                             available_now=available_now))

@@ -52,6 +52,16 @@ def test_figures_follow_late_rows_and_withdrawals(spark, data_root, tmp_path, mo
         assert found == counted(spark.read.schema(schema.RAW_POSTINGS).parquet(postings), spark.read.parquet(withdrawals))
 
 
+def test_states_do_not_grow_with_the_postings(spark, data_root, monkeypatch):
+    monkeypatch.setattr(trend, "LISTS", 16, raising=False)
+    folder, out = f"{data_root}/sf0.001", fresh_folder(spark, "trend")
+    postings, withdrawals = (feed.table_path(folder, t) for t in (feed.POSTINGS, feed.WITHDRAWALS))
+    trend.follow_hiring(feed.read_postings_stream(spark, postings), feed.read_stream(spark, withdrawals, schema.WITHDRAWALS), out)
+    assert spark.read.format("statestore").load(f"{out}/_checkpoint/trend").count() == 16
+    found = {tuple(r) for r in trend.hiring_trend(spark, out).collect()}
+    assert found == counted(feed.read_postings(spark, postings), feed.read_withdrawals(spark, withdrawals))
+
+
 def failing(store):
     def run(changes, batch_id):
         store(changes, batch_id)
