@@ -25,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.tokens import word_tokenizer
+from hirelens.llm.tokens import forget_words, word_tokenizer
 from hirelens.session import fresh_folder
 
 K1, B = 1.2, 0.75
+# Characters encoded at once, which bounds a worker's memory; a longer text is encoded alone.
+PART_CHARS = 1 << 22
 # Texts of a pool, which is refilled when half of them are used, and seeds scored at once.
 POOL = 4096
 CHUNK = 64
@@ -51,11 +53,23 @@ def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def _parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of a batch in order, cut where their texts would exceed ``PART_CHARS``."""
+    first, chars = 0, 0
+    for i, text in enumerate(batch["text"]):
+        size = len(text or "")
+        if chars and chars + size > PART_CHARS:
+            yield batch.iloc[first:i]
+            first, chars = i, 0
+        chars += size
+    yield batch.iloc[first:]
+
+
 def _tokenize(path: str, window: int, end_id: int):
     """Pieces of at most one window; only a document's rest carries its ids along."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(path)
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_parts, batches)):
             rows = []
             tokens, ends = tokenizer.encode_all(pa.array(batch["text"], pa.string(), from_pandas=True))
             for doc_id, begin, end in zip(batch["doc_id"], [0, *ends[:-1]], ends, strict=True):
@@ -72,6 +86,7 @@ def _tokenize(path: str, window: int, end_id: int):
 def _frequencies(dtype: np.dtype, vocabulary: int):
     """(token, docs): how many rests hold each token, added up per task."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for ids in batch["ids"]:

@@ -107,3 +107,8 @@ def word_tokenizer(path: str) -> WordTokenizer:
     if path not in _loaded:
         _loaded[path] = WordTokenizer(path)
     return _loaded[path]
+
+
+def forget_words() -> None:
+    """Free the tokenizers of this worker with their words, for steps that encode no more texts."""
+    _loaded.clear()

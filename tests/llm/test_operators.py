@@ -5,20 +5,24 @@ All texts, labels and chats here are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
+import tracemalloc
+import weakref
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelens.llm import (chat, decontaminate, licenses, mtree, packing, quality, sharding, simhash, substrings,
-                          toxicity)
+                          tokens, toxicity)
 from hirelens.operators.graph import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -379,6 +383,28 @@ def test_packing_in_rounds(spark, monkeypatch):
     assert len(whole) == 401 and (whole.length == whole.doc_tokens).all()
 
 
+def test_packing_needs_no_more_memory_for_larger_batches():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, text, peaks = packing._tokenize(path, 4096, 2), prose(6, 2000), []
+    for n in (600, 600, 2400):
+        batch = pd.DataFrame({"doc_id": "1", "text": [text] * n})
+        tracemalloc.start()
+        assert sum(len(part.query("start == 0")) for part in encode(iter([batch]))) == n
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[2] < 2 * peaks[1]
+
+
+def test_packing_frees_the_words_once_texts_are_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    batch = pd.DataFrame({"doc_id": ["1", "2", "3"], "text": [prose(7, 50), None, ""]})
+    encoded = list(packing._tokenize(path, 4096, 2)(iter([batch])))
+    known = weakref.ref(tokens.word_tokenizer(path))
+    list(packing._frequencies(known().dtype, known().vocabulary)(iter(encoded)))
+    gc.collect()
+    assert known() is None
+
+
 def test_word_encoding_equals_the_tokenizer():
     from hirelens.llm.tokens import word_tokenizer
 
